@@ -42,9 +42,12 @@ def running_totals(
     within each group in ``order``; also adds ``<name>_total``, the group sum."""
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
+    # The input is read twice, to sample range bounds and to shuffle; keep it
+    # until the slices are written.
+    staged = df.withColumns({f"_v_{k}": v for k, v in values.items()}).persist()
     ranged = staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
     ranged = cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
+    staged.unpersist()
 
     within = Window.partitionBy(_PID, *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -41,12 +41,14 @@ def stratified_positions(df: DataFrame, label: str, key: str, seed: int = 0) ->
 def stratified_split(df: DataFrame, label: str, key: str, seed: int = 0,
                      test_size: float = 0.2, folds: int | None = None) -> DataFrame:
     """Adds ``split`` ('train' or 'test'), and ``fold`` for training rows when ``folds`` is given."""
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_size)
+    order = [seeded_hash(F.col(key), seed).asc(), F.col(key).asc()]
+    ranked = positions(df, [label], order, "_pos")
+    sizes = ranked.groupBy(label).agg(F.max("_pos_total").alias("n")).collect()
+    quotas = test_quotas({r[label]: r["n"] for r in sizes}, test_size)
     quota = F.lit(0)
     for c, t in quotas.items():
         quota = F.when(F.col(label) == F.lit(c), F.lit(t)).otherwise(quota)
-    ranked = stratified_positions(df, label, key, seed).withColumn("_quota", quota)
+    ranked = ranked.drop("_pos_total").withColumn("_quota", quota)
     out = ranked.withColumn("split", F.when(F.col("_pos") <= F.col("_quota"), "test").otherwise("train"))
     if folds is not None:
         out = out.withColumn(
