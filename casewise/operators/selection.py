@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewise.functions.lookup import bounded_broadcast
+from casewise.functions.tasks import ship_with_tasks
 
+ship_with_tasks(__name__)
 
 def _present(field: T.StructField) -> Column:
     c = F.col(field.name)

@@ -202,3 +202,22 @@ def approx_distinct_cases_by_country(spark: SparkSession, store: str) -> DataFra
     lines = tables.case_lines(spark, store).select("country", "case_id")
     return lines.groupBy("country").agg(
         F.approx_count_distinct("case_id", rsd=0.01).cast("bigint").alias("approx_cases"))
+
+
+def case_validation_report(spark: SparkSession, store: str) -> DataFrame:
+    from casewise.operators.quality import validation_report
+
+    cur = current_cases(spark, store, ["outcome", "age", "date_confirmation", "latitude",
+                                       "longitude"])
+    return validation_report(cur, tables.term_map(spark, store))
+
+
+def write_current_table_with_report(spark: SparkSession, store: str, out_dir: str) -> None:
+    """Write the current case table and, beside it, the list of records failing validation."""
+    from casewise.operators.quality import validation_report
+
+    cur = refresh_case_table(spark, store).persist()
+    cur.write.mode("overwrite").parquet(f"{out_dir}/current_cases")
+    validation_report(cur, tables.term_map(spark, store)).write.mode("overwrite").parquet(
+        f"{out_dir}/case_quarantine")
+    cur.unpersist()
