@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from casewise.functions.lookup import bounded_broadcast
 from casewise.operators.ordering import positions
 
-TRAIN = F.col("split") == "train"
+def is_train():
+    """Rows of the training split."""
+    return F.col("split") == "train"
 
 
 def long_values(df: DataFrame, features: Sequence[str], key: str | None = None) -> DataFrame:
@@ -125,7 +127,7 @@ def fit_features(df: DataFrame, categorical: Sequence[str], onehot: Sequence[str
                  numeric: Sequence[str]) -> FeatureSpec:
     """Fit mode fill on ``categorical``, one-hot on ``onehot`` and scaling on ``numeric``,
     all from the rows whose ``split`` is 'train'."""
-    train = df.filter(TRAIN)
+    train = df.filter(is_train())
     modes = fit_modes(train, categorical)
     cats = fit_categories(apply_modes(train, modes), onehot)
     scaling = fit_standardizer(train, numeric)

@@ -46,13 +46,13 @@ def label_encode_categoricals(spark: SparkSession, store: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, store: str) -> DataFrame:
     df = split_cases(spark, store)
-    modes = encoding.fit_modes(df.filter(encoding.TRAIN), CATS)
+    modes = encoding.fit_modes(df.filter(encoding.is_train()), CATS)
     return encoding.apply_modes(df, modes).select("case_id", *CATS)
 
 
 def standardize_numeric(spark: SparkSession, store: str) -> DataFrame:
     df = split_cases(spark, store)
-    stats = encoding.fit_standardizer(df.filter(encoding.TRAIN), NUMERIC)
+    stats = encoding.fit_standardizer(df.filter(encoding.is_train()), NUMERIC)
     return df.select("case_id", *[encoding.standardized(f, *stats[f]).alias(f"{f}_z")
                                   for f in NUMERIC])
 
@@ -86,10 +86,10 @@ def model_inputs(spark: SparkSession, store: str, folds: int | None = None) -> M
 
 def one_hot_encode(spark: SparkSession, store: str) -> DataFrame:
     df = split_cases(spark, store)
-    train = df.filter(encoding.TRAIN)
+    train = df.filter(encoding.is_train())
     modes = encoding.fit_modes(train, CATS)
     filled = encoding.apply_modes(df, modes)
-    cats = encoding.fit_categories(filled.filter(encoding.TRAIN), ONEHOT)
+    cats = encoding.fit_categories(filled.filter(encoding.is_train()), ONEHOT)
     parts = []
     for f in ONEHOT:
         arr = F.array(*[F.lit(c) for c in cats[f]]) if cats[f] else F.array().cast("array<string>")
@@ -116,3 +116,45 @@ def align_feature_blocks(spark: SparkSession, store: str) -> DataFrame:
     codes = label_encode_categoricals(spark, store)
     numeric = standardize_numeric(spark, store)
     return codes.join(numeric, "case_id", "inner")
+
+
+def impute_categorical_forest(spark: SparkSession, store: str) -> DataFrame:
+    """Categorical gaps of the cleaned table filled by the iterative forest imputer."""
+    from casewise.operators.imputation import impute_categorical_forest as impute
+
+    df = cleaned_cases(spark, store).select("case_id", *CATS)
+    return impute(df, CATS, "case_id")
+
+
+# Rounds of the numeric imputer in the registered jobs.  Every round is a
+# handful of Spark jobs; three rounds bound the run time of the job.
+NUMERIC_IMPUTE_ROUNDS = 3
+
+
+def fitted_numeric_imputer(spark: SparkSession, store: str,
+                           max_iter: int = NUMERIC_IMPUTE_ROUNDS):
+    from casewise.operators.imputation import fit_knn_imputer
+
+    df = split_cases(spark, store).select("case_id", "split", F.col(presets.LABEL).alias("label"),
+                                          *CATS, *NUMERIC).persist()
+    imputer, train = fit_knn_imputer(df.filter(encoding.is_train()), NUMERIC, "case_id",
+                                     max_iter=max_iter)
+    test = imputer.transform(df.filter(~encoding.is_train()))
+    return imputer, train.unionByName(test)
+
+
+def impute_numeric_knn(spark: SparkSession, store: str) -> DataFrame:
+    """Numeric gaps filled from the five nearest training rows; test rows replay the fitted steps."""
+    _, filled = fitted_numeric_imputer(spark, store)
+    return filled.select("case_id", "split", *NUMERIC)
+
+
+def fit_preprocessor(spark: SparkSession, store: str) -> DataFrame:
+    """Model vectors after the fitted chain: mode fill and one-hot for categoricals,
+    iterative neighbour fill then scaling for numerics."""
+    _, filled = fitted_numeric_imputer(spark, store)
+    spec = encoding.fit_features(filled, CATS, ONEHOT, NUMERIC)
+    from pyspark.ml.functions import vector_to_array
+
+    return spec.transform(filled).select("case_id", "split", "label",
+                                         vector_to_array("features").alias("features"))
