@@ -25,7 +25,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewise.functions.lookup import bounded_broadcast
 from casewise.session import cut_lineage
 
 _PID = "_slice"
@@ -64,7 +63,8 @@ def running_totals(
         *[F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
         *[F.sum(f"_s_{k}").over(whole).alias(f"{k}_total") for k in values],
     )
-    offsets = bounded_broadcast(offsets, 1_000_000)
+    if not group_cols:
+        offsets = F.broadcast(offsets)  # one row for each slice
     on = F.col(_PID) == F.col(f"_k{_PID}")
     for g in group_cols:
         on = on & F.col(g).eqNullSafe(F.col(f"_k_{g}"))
