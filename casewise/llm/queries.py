@@ -68,11 +68,8 @@ def document_languages(spark: SparkSession, store: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, store: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text they decode to."""
-    tokenizer = bpe.read_tokenizer()
-    docs = bpe.encode_texts(read_table(spark, store, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode_tokens(docs, tokenizer).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, store, "documents").select("doc_id", "text")
+    return bpe.token_digests(docs, bpe.read_tokenizer()).select("doc_id", "tokens.*")
 
 
 def source_mix(spark: SparkSession, store: str) -> DataFrame:

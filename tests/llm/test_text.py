@@ -247,9 +247,10 @@ def test_tokens_of_odd_texts(reference):
              "a" * 5000, "ab" * 3000 + "é" * 300, "it's we'll I'D", "1234 x²½", "日本語 🤷🏽‍♀️ ​\x85\x1c　x",
              *("".join(map(chr, rng.choice(ASSIGNED, 60))) for _ in range(300)),
              *("".join(rng.choice(list("abcdeinrst"), 200)) for _ in range(50))]
-    for text in texts:
+    texts.append("word " * 250_000 + "x" * 20_000)
+    for text, found in zip(texts, vocabulary.encode_all(texts), strict=True):
         ids = reference.encode(text, add_special_tokens=False).ids
-        assert vocabulary.encode(text).tolist() == ids, ascii(text[:80])
+        assert found.tolist() == ids, ascii(text[:80])
         assert vocabulary.decode(np.array(ids, "<u4")) == reference.decode(ids, skip_special_tokens=False)
 
 
