@@ -13,7 +13,7 @@ from casewise.llm import bpe, language, mixing, simhash
 from casewise.session import scratch_path
 
 #: A document below this probability of its best language is rejected.
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
