@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 NONE = np.iinfo(np.int32).max  # rank of a pair that doesn't merge
 LONG_WORD = 48  # bytes
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 GROUP_CHARS = 1 << 20  # texts encoded together
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = regex.compile(r"\s+")
@@ -195,6 +195,13 @@ def read_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -
         return file.read()
 
 
+def small_batches(batches: Iterator[pd.Series], rows: int = 512) -> Iterator[pd.Series]:
+    """The same rows in shorter batches, so that less output is held in memory at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """Add ``out_col``, the token ids of the whole text (none for a null text)."""
     held = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -202,7 +209,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", o
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = Vocabulary(held.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pd.Series([ids.astype(np.int32) for ids in vocabulary.encode_all(batch)], dtype=object)
 
     return docs.withColumn(out_col, encode(F.col(text_col)))
@@ -232,7 +239,7 @@ def token_digests(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(held.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for ids in vocabulary.encode_all(batch):
                 rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
