@@ -155,20 +155,18 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> Da
                      *[F.col(f).cast("string").alias(f) for f in features]).unpivot(
         ["_y"], list(features), "feature", "value")
     cells = long.groupBy("feature", "value", "_y").agg(F.count(F.lit(1)).alias("n_vy"))
-    by_feature = Window.partitionBy("feature")
-    by_value = Window.partitionBy("feature", "value")
-    by_label = Window.partitionBy("feature", "_y")
-    staged = cells.select(
-        "feature", "value", "n_vy",
-        F.sum("n_vy").over(by_feature).alias("n"),
-        F.sum("n_vy").over(by_value).alias("n_v"),
-        F.sum("n_vy").over(by_label).alias("n_y"))
-    term = (F.col("n_vy") / F.col("n")) * F.log(
-        (F.col("n_vy") * F.col("n")) / (F.col("n_v") * F.col("n_y")))
-    return staged.groupBy("feature").agg(
-        F.greatest(F.lit(0.0), F.sum(term)).alias("mutual_info"),
-        F.countDistinct(F.coalesce(F.col("value"), F.lit("\u0000null"))).cast("bigint").alias(
-            "n_values"))
+    # With c for the counts of values, labels and pairs among n rows, the information is
+    # log n + (sum of c log c over pairs - over values - over labels) / n.
+    weight = lambda c: F.sum(F.col(c) * F.log(F.col(c).cast("double")))
+    values = cells.groupBy("feature", "value").agg(F.sum("n_vy").alias("n_v"), weight("n_vy").alias("pairs"))
+    values = values.groupBy("feature").agg(
+        F.sum("n_v").alias("n"), F.sum("pairs").alias("pairs"), weight("n_v").alias("values"),
+        F.count(F.lit(1)).alias("n_values"))
+    labels = (cells.groupBy("feature", "_y").agg(F.sum("n_vy").alias("n_y"))
+              .groupBy("feature").agg(weight("n_y").alias("labels")))
+    information = F.log("n") + (F.col("pairs") - F.col("values") - F.col("labels")) / F.col("n")
+    return values.join(labels, "feature").select(
+        "feature", F.greatest(F.lit(0.0), information).alias("mutual_info"), "n_values")
 
 
 def anova_f(df: DataFrame, dictionary: DataFrame, features: Sequence[str],

@@ -75,9 +75,7 @@ MODEL_COLUMNS = (
 
 def drop_identifier_columns(spark: SparkSession, store: str) -> DataFrame:
     """Eligible cases without outcome, identifier, place and timestamp columns."""
-    df = eligible_current(spark, store, None)
-    dropped = ["outcome", *presets.IDENTIFIER_COLUMNS, "updated_at", "ingested_at"]
-    return current.drop_columns(df, dropped).select(*MODEL_COLUMNS)
+    return eligible_current(spark, store, MODEL_COLUMNS).select(*MODEL_COLUMNS)
 
 
 def normalize_outcomes(spark: SparkSession, store: str) -> DataFrame:

@@ -116,3 +116,21 @@ def test_collinear_pruning_is_order_free(spark):
     prof = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "column_name string, n_missing long")
     kept = {r["feature"]: r["kept"] for r in selection.prune_collinear(top, corr, prof, "y").collect()}
     assert kept == {"a": True, "b": False, "c": False}
+
+
+def test_missing_predictions_are_never_correct(spark):
+    rows = [("train", 1, 1), ("train", 1, None), ("train", 0, 0), ("train", 0, 1), ("test", 1, None), ("test", 1, 1)]
+    df = spark.createDataFrame([("m", *r) for r in rows], "model string, split string, label int, prediction int")
+    g = ["model", "split"]
+    table = {r.split: r for r in metrics.compare_models(df, g).collect()}
+    train = table["train"]
+    assert (train.n, train.accuracy, train.precision_1, train.recall_1) == (4, .5, .5, .5)
+    assert train.mse == pytest.approx(1 / 3) and train.balanced_accuracy == .5 and train.accuracy_gap == 0
+    for name, single in (("accuracy", metrics.accuracy), ("mse", metrics.mean_squared_error),
+                         ("balanced_accuracy", metrics.balanced_accuracy)):
+        assert {r.split: r[name] for r in single(df, g).collect()} == {s: r[name] for s, r in table.items()}
+    report = {(r.split, r.entry): r for r in metrics.classification_report(df, g).collect()}
+    assert report["train", "1"].support == 2 and report["test", "1"].support == 2 and ("test", "0") not in report
+    cells = {(r.actual, r.predicted): r["count"] for r in metrics.confusion_matrix(df.where("split = 'train'"), g).collect()}
+    assert cells == {("1", "1"): 1, ("0", "0"): 1, ("0", "1"): 1, ("1", "All"): 2, ("0", "All"): 2,
+                     ("All", "0"): 1, ("All", "1"): 2, ("All", "All"): 4}
