@@ -154,17 +154,20 @@ def score_lists(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFram
             queries, vectors = same_width(unit(queries), unit(vectors))
             rough = np.where(query_ids[:, None] == ids, -np.inf, queries @ vectors.T)
             line = -np.partition(-rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            found = []
             for i, query in enumerate(queries):
                 # The matrix product rounds equal vectors differently; the row sums below do not.
                 near = np.flatnonzero((rough[i] >= line[i] - 1e-9) & (rough[i] > -np.inf))
                 score = (vectors[near] * query).sum(axis=1)
-                keep = near[best := np.lexsort((ids[near], -score))[:k]]
-                yield pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[keep], "score": score[best]})
+                best = np.lexsort((ids[near], -score))[:k]
+                found.append((np.full(len(best), query_ids[i]), ids[near[best]], score[best]))
+            query_id, vec_id, score = map(np.concatenate, zip(*found))
+            yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
 
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int, list_rows: int = 256,
                       sample_rows: int = 20_000, copies: int = 4, copy_ratio: float = 1.05,
-                      probes: int = 64, probe_ratio: float = 1.3,
+                      probes: int = 96, probe_ratio: float = 1.3,
                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest candidates found for every query, by cosine.
 
