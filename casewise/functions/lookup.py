@@ -1,22 +1,10 @@
-"""Exact lookups against a term table, broadcast only when its size is checked."""
+"""Exact lookups against a term table; Spark picks the join by the table's size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped to every task; larger ones
-# are joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` when it has at most ``row_limit`` rows."""
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def terms_of_kind(term_map: DataFrame, kind: str) -> DataFrame:
     return term_map.filter(F.col("kind") == kind).select("term", "canonical")
 
@@ -29,15 +17,9 @@ def map_terms(
     out_col: str,
 ) -> DataFrame:
     """Add ``out_col``: the canonical of the exact ``source_col`` term, else the value itself."""
-    lut = bounded_broadcast(
-        terms_of_kind(term_map, kind).withColumnRenamed("term", "_lk_term")
-        .withColumnRenamed("canonical", "_lk_canonical")
-    )
+    lut = (terms_of_kind(term_map, kind).withColumnRenamed("term", "_lk_term")
+           .withColumnRenamed("canonical", "_lk_canonical"))
     joined = df.join(lut, F.col(source_col) == F.col("_lk_term"), "left")
     return joined.withColumn(
         out_col, F.coalesce(F.col("_lk_canonical"), F.col(source_col))
     ).drop("_lk_term", "_lk_canonical")
-
-
-def in_terms(value: Column, terms: list[str]) -> Column:
-    return value.isin(terms)

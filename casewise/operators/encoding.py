@@ -14,9 +14,9 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewise.functions.lookup import bounded_broadcast
 from casewise.operators.ordering import positions
 
+
 def is_train():
     """Rows of the training split."""
     return F.col("split") == "train"
@@ -43,7 +43,6 @@ def label_encode(df: DataFrame, dictionary: DataFrame, features: Sequence[str],
     for f in features:
         lut = dictionary.filter(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"{f}{suffix}"))
-        lut = bounded_broadcast(lut)
         out = out.join(lut, F.col(f).cast("string") == F.col(f"_v_{f}"), "left").drop(f"_v_{f}")
     return out
 
@@ -93,11 +92,6 @@ def fit_categories(train: DataFrame, features: Sequence[str]) -> dict[str, list[
     return {f: sorted(v, key=lambda s: s.encode("utf-8")) for f, v in found.items()}
 
 
-def indicator(col: str, category: str) -> Column:
-    """1.0 when the value equals the category exactly, else 0.0 (unseen values give all zeros)."""
-    return F.col(col).cast("string").eqNullSafe(F.lit(category)).cast("double")
-
-
 @dataclass
 class FeatureSpec:
     """Fitted preprocessing: mode fills, one-hot categories and standardisation."""
@@ -114,11 +108,6 @@ class FeatureSpec:
         out += [(f, f) for f in self.numeric_features]
         return out
 
-    def slot_columns(self) -> list[Column]:
-        cols = [indicator(f, c) for f in self.onehot_features for c in self.categories[f]]
-        cols += [standardized(f, *self.scaling[f]) for f in self.numeric_features]
-        return cols
-
     def transform(self, df: DataFrame, vector_col: str = "features") -> DataFrame:
         """Adds the feature vector, laid out as ``slots()``.
 

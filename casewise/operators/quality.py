@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from casewise import presets
 from casewise.functions.dates import parse_day_first
-from casewise.functions.lookup import bounded_broadcast, terms_of_kind
+from casewise.functions.lookup import terms_of_kind
 
 
 def _known(df: DataFrame, col: str, term_map: DataFrame, kind: str, flag: str) -> DataFrame:
-    terms = bounded_broadcast(terms_of_kind(term_map, kind).select(
-        F.col("term").alias(f"_t_{flag}"), F.lit(True).alias(flag)))
+    terms = terms_of_kind(term_map, kind).select(
+        F.col("term").alias(f"_t_{flag}"), F.lit(True).alias(flag))
     return df.join(terms, F.col(col) == F.col(f"_t_{flag}"), "left").drop(f"_t_{flag}")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casewise.functions.lookup import bounded_broadcast
 from casewise.functions.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -175,7 +174,7 @@ def anova_f(df: DataFrame, dictionary: DataFrame, features: Sequence[str],
     long = df.select(F.col(label).alias("_y"),
                      *[F.col(f).cast("string").alias(f) for f in features]).unpivot(
         ["_y"], list(features), "feature", "value").filter(F.col("value").isNotNull())
-    coded = long.join(bounded_broadcast(dictionary), ["feature", "value"], "inner")
+    coded = long.join(dictionary, ["feature", "value"], "inner")
     groups = coded.groupBy("feature", "_y").agg(
         F.count(F.lit(1)).alias("n_g"), F.avg(F.col("code").cast("double")).alias("m_g"),
         F.var_pop(F.col("code").cast("double")).alias("v_g"))

@@ -6,6 +6,7 @@ The first ``t_c`` cases of class c are test, where the test total is
 smaller class value).  Training cases keep the same order, and their fold is
 their 0-based position among training cases modulo k.  Positions come from the
 range-partitioned running totals, so a class may hold any share of the rows.
+Only the key and the label are ordered; the other columns join afterwards.
 """
 
 from __future__ import annotations
@@ -32,17 +33,14 @@ def test_quotas(class_counts: dict[int, int], test_size: float = 0.2) -> dict[in
     return quotas
 
 
-def stratified_positions(df: DataFrame, label: str, key: str, seed: int = 0) -> DataFrame:
-    """Adds ``_pos``: the 1-based position of each row within its class."""
-    order = [seeded_hash(F.col(key), seed).asc(), F.col(key).asc()]
-    return positions(df, [label], order, "_pos").drop("_pos_total")
-
-
 def stratified_split(df: DataFrame, label: str, key: str, seed: int = 0,
                      test_size: float = 0.2, folds: int | None = None) -> DataFrame:
-    """Adds ``split`` ('train' or 'test'), and ``fold`` for training rows when ``folds`` is given."""
+    """Adds ``split`` ('train' or 'test'), and ``fold`` for training rows when ``folds`` is given.
+
+    ``key`` must be unique.
+    """
     order = [seeded_hash(F.col(key), seed).asc(), F.col(key).asc()]
-    ranked = positions(df, [label], order, "_pos")
+    ranked = positions(df.select(key, label), [label], order, "_pos")
     sizes = ranked.groupBy(label).agg(F.max("_pos_total").alias("n")).collect()
     quotas = test_quotas({r[label]: r["n"] for r in sizes}, test_size)
     quota = F.lit(0)
@@ -54,4 +52,4 @@ def stratified_split(df: DataFrame, label: str, key: str, seed: int = 0,
         out = out.withColumn(
             "fold", F.when(F.col("split") == "train",
                            ((F.col("_pos") - F.col("_quota") - 1) % folds).cast("int")))
-    return out.drop("_pos", "_quota")
+    return df.join(out.drop(label, "_pos", "_quota"), key)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets
-from casewise.operators import encoding, split
+from casewise.operators import encoding, imputation, split
+from casewise.operators.neighbor_fill import fill_from_neighbors
 from casewise.plans.cleaning import cleaned_cases
 
 CATS = list(presets.CATEGORICAL_FEATURES)
@@ -120,41 +122,26 @@ def align_feature_blocks(spark: SparkSession, store: str) -> DataFrame:
 
 def impute_categorical_forest(spark: SparkSession, store: str) -> DataFrame:
     """Categorical gaps of the cleaned table filled by the iterative forest imputer."""
-    from casewise.operators.imputation import impute_categorical_forest as impute
-
     df = cleaned_cases(spark, store).select("case_id", *CATS)
-    return impute(df, CATS, "case_id")
-
-
-# Rounds of the numeric imputer in the registered jobs.  Every round is a
-# handful of Spark jobs; three rounds bound the run time of the job.
-NUMERIC_IMPUTE_ROUNDS = 3
+    return imputation.impute_categorical_forest(df, CATS, "case_id")
 
 
-def fitted_numeric_imputer(spark: SparkSession, store: str,
-                           max_iter: int = NUMERIC_IMPUTE_ROUNDS):
-    from casewise.operators.imputation import fit_knn_imputer
-
+def numeric_filled_cases(spark: SparkSession, store: str) -> DataFrame:
+    """Split cases with the numeric gaps filled from the nearest training rows."""
     df = split_cases(spark, store).select("case_id", "split", F.col(presets.LABEL).alias("label"),
-                                          *CATS, *NUMERIC).persist()
-    imputer, train = fit_knn_imputer(df.filter(encoding.is_train()), NUMERIC, "case_id",
-                                     max_iter=max_iter)
-    test = imputer.transform(df.filter(~encoding.is_train()))
-    return imputer, train.unionByName(test)
+                                          *CATS, *NUMERIC)
+    return fill_from_neighbors(df, NUMERIC, "case_id", encoding.is_train())
 
 
 def impute_numeric_knn(spark: SparkSession, store: str) -> DataFrame:
-    """Numeric gaps filled from the five nearest training rows; test rows replay the fitted steps."""
-    _, filled = fitted_numeric_imputer(spark, store)
-    return filled.select("case_id", "split", *NUMERIC)
+    """Numeric gaps filled from the five nearest training rows; test rows take the same steps."""
+    return numeric_filled_cases(spark, store).select("case_id", "split", *NUMERIC)
 
 
 def fit_preprocessor(spark: SparkSession, store: str) -> DataFrame:
     """Model vectors after the fitted chain: mode fill and one-hot for categoricals,
     iterative neighbour fill then scaling for numerics."""
-    _, filled = fitted_numeric_imputer(spark, store)
+    filled = numeric_filled_cases(spark, store)
     spec = encoding.fit_features(filled, CATS, ONEHOT, NUMERIC)
-    from pyspark.ml.functions import vector_to_array
-
     return spec.transform(filled).select("case_id", "split", "label",
                                          vector_to_array("features").alias("features"))
