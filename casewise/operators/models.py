@@ -12,6 +12,7 @@ import math
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -74,3 +75,10 @@ def forest_importances(model: RandomForestClassificationModel,
                        names: Sequence[str]) -> list[tuple[str, float]]:
     imp = model.featureImportances.toArray().tolist()
     return list(zip(names, imp))
+
+
+def forest_importance_spread(model: RandomForestClassificationModel,
+                             names: Sequence[str]) -> list[tuple[str, float]]:
+    """Standard deviation of each slot's importance across the trees."""
+    per_tree = np.array([tree.featureImportances.toArray() for tree in model.trees])
+    return list(zip(names, per_tree.std(axis=0).tolist()))
