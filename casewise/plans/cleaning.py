@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from casewise import presets
 from casewise.functions.dates import date_parts, parse_day_first
 from casewise.operators import clean, current
-from casewise.sources import tables
+from casewise.session import scratch_path
+from casewise.sources import current_table, datasets, tables
 
 CURRENT_COLUMNS = (
     "case_id", "updated_at", "ingested_at", "age", "sex", "country", "latitude", "longitude",
@@ -41,18 +42,15 @@ def cleaned_cases(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def refresh_case_table(spark: SparkSession, store: str) -> DataFrame:
-    """Latest version of every case, all modelling columns copied unchanged."""
-    return current_cases(spark, store, CURRENT_COLUMNS).select(*CURRENT_COLUMNS)
+def refresh_case_table(spark: SparkSession, store: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the current case table in ``table_dir`` up to date and return it.
 
-
-def write_current_case_table(spark: SparkSession, store: str, out_path: str) -> None:
-    """Write the current case table, replacing any earlier snapshot at ``out_path``.
-
-    The snapshot is a pure function of all delivered rows, so a rerun on the
-    same input writes the same table.
+    Rows delivered since the last refresh are upserted by case; a rerun on the same
+    input changes nothing.  Without a folder the table is built anew in scratch space.
     """
-    refresh_case_table(spark, store).write.mode("overwrite").parquet(out_path)
+    table_dir = table_dir or scratch_path(spark, "case-table")
+    current_table.upsert_arrivals(tables.case_lines(spark, store).select(*CURRENT_COLUMNS), table_dir)
+    return current_table.read(spark, table_dir)
 
 
 def eligible_cases(spark: SparkSession, store: str) -> DataFrame:
@@ -130,7 +128,8 @@ def clean_case_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_clean_case_table(spark: SparkSession, store: str, out_path: str) -> None:
-    cleaned_cases(spark, store).write.mode("overwrite").parquet(out_path)
+    """Write the cleaned table to ``out_path``, which must not exist yet."""
+    cleaned_cases(spark, store).write.parquet(out_path)
 
 
 def columns_by_type(spark: SparkSession, store: str) -> DataFrame:
@@ -210,12 +209,11 @@ def case_validation_report(spark: SparkSession, store: str) -> DataFrame:
     return validation_report(cur, tables.term_map(spark, store))
 
 
-def write_current_table_with_report(spark: SparkSession, store: str, out_dir: str) -> None:
-    """Write the current case table and, beside it, the list of records failing validation."""
+def refresh_with_report(spark: SparkSession, store: str, out_dir: str) -> None:
+    """Refresh the current case table in ``out_dir`` and add a new list of its records that fail validation."""
     from casewise.operators.quality import validation_report
 
-    cur = refresh_case_table(spark, store).persist()
-    cur.write.mode("overwrite").parquet(f"{out_dir}/current_cases")
-    validation_report(cur, tables.term_map(spark, store)).write.mode("overwrite").parquet(
-        f"{out_dir}/case_quarantine")
-    cur.unpersist()
+    cases = refresh_case_table(spark, store, f"{out_dir}/current_cases")
+    earlier = datasets.finished(spark, out_dir, "quarantine")
+    datasets.write_once(validation_report(cases, tables.term_map(spark, store)), out_dir, "quarantine",
+                        max(earlier, default=-1) + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.session import scratch_path
-from casewise.sources import tables
+from casewise.sources import current_table, tables
 from casewise.streaming import current_cases, outcome_counts
 
 
@@ -15,7 +15,7 @@ def stream_current_cases(spark: SparkSession, store: str) -> DataFrame:
     stream = current_cases.case_line_stream(spark, store, "case_lines.parquet")
     query = current_cases.start(stream, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return current_cases.read_table(spark, f"{work}/table")
+    return current_table.read(spark, f"{work}/table")
 
 
 def stream_outcome_counts(spark: SparkSession, store: str) -> DataFrame:

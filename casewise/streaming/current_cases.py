@@ -1,12 +1,10 @@
 """Current case table maintained from a stream of delivered case rows.
 
-The stream is aggregated per case id in Spark's state store, keeping the row
-with the greatest ``updated_at``; late rows with an older version and exact
-repeats leave the state unchanged.  Each micro-batch writes the rows of the
-cases it touched to ``<table>/epoch=<id>``, overwriting that folder, so a
-batch replayed after a restart writes the same rows again instead of adding
-them.  Reading the table merges the epochs: per case the newest version wins.
-Progress lives in the checkpoint folder, so a restart resumes where it stopped.
+Each micro-batch is one upsert into the table, numbered by the batch, so a batch
+replayed after a restart changes nothing.  The stream keeps no state of its own:
+late rows with an older version and exact repeats lose when the table is read or
+merged.  Progress lives in the checkpoint folder, so a restart resumes where it
+stopped.
 """
 
 from __future__ import annotations
@@ -14,42 +12,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casewise.operators.current import latest_versions
+from casewise.sources import current_table
 
 STREAM_COLUMNS = ("case_id", "updated_at", "ingested_at", "outcome", "age", "sex", "country",
                   "date_confirmation")
 
 
-def latest_per_case(stream: DataFrame, cols: Sequence[str] = STREAM_COLUMNS) -> DataFrame:
-    others = [c for c in cols if c not in ("case_id", "updated_at")]
-    best = F.max(F.struct("updated_at", *others)).alias("_l")
-    agg = stream.select(*cols).groupBy("case_id").agg(best)
-    return agg.select("case_id", *[F.col(f"_l.{c}").alias(c) for c in ["updated_at", *others]])
-
-
 def start(stream: DataFrame, table_dir: str, checkpoint: str, *, available_now: bool = True,
-          cols: Sequence[str] = STREAM_COLUMNS) -> StreamingQuery:
+          cols: Sequence[str] = STREAM_COLUMNS,
+          merge_every: int = current_table.MERGE_EVERY) -> StreamingQuery:
     """Start the upsert stream; ``available_now`` processes what has arrived, then stops."""
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+    def upsert(batch: DataFrame, number: int) -> None:
+        current_table.upsert(batch, table_dir, number, merge_every)
 
-    writer = (latest_per_case(stream, cols).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    writer = (stream.select(*cols).writeStream.foreachBatch(upsert)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
-def read_table(spark: SparkSession, table_dir: str,
-               cols: Sequence[str] = STREAM_COLUMNS) -> DataFrame:
-    """The current table: the newest version per case over all written epochs."""
-    deltas = spark.read.parquet(table_dir).drop("epoch")
-    return latest_versions(deltas.select(*cols)).select(*cols)
-
-
 def case_line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                      max_files: int | None = None) -> DataFrame:
     """Case rows as a stream of the Parquet files in ``folder`` whose names match ``pattern``."""

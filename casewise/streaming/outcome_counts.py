@@ -3,15 +3,13 @@
 A per-case state (``applyInPandasWithState``) remembers the version and group
 a case currently counts in.  When a newer version arrives the state emits -1
 for the old group and +1 for the new one; late or repeated rows emit nothing.
-Each micro-batch adds its revisions to the counts of the previous epoch and
-writes ``<counts>/epoch=<id>``; a replayed batch rewrites the same folder from
-the same inputs, so restarts never double count.
+Each micro-batch adds its revisions to the counts after the batch before it and
+writes the sum as a dataset of its own, numbered by the batch; a replayed batch
+starts from the same counts, so restarts never double count.
 """
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from casewise.functions.lookup import terms_of_kind
 from casewise.functions.tasks import ship_with_tasks
+from casewise.sources import datasets
 
 ship_with_tasks(__name__)
 
@@ -50,7 +49,7 @@ def _revise(key, batches, state):
 
 
 def revisions(stream: DataFrame, term_map: DataFrame) -> DataFrame:
-    terms = F.broadcast(terms_of_kind(term_map, "outcome"))
+    terms = terms_of_kind(term_map, "outcome")
     rows = stream.select("case_id", "updated_at", "country", "outcome")
     rows = rows.join(terms, rows["outcome"] == terms["term"], "left").select(
         "case_id", "updated_at", "country",
@@ -59,30 +58,20 @@ def revisions(stream: DataFrame, term_map: DataFrame) -> DataFrame:
         _revise, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _previous_epoch(counts_dir: str, epoch_id: int) -> int | None:
-    local = counts_dir[len("file:"):] if counts_dir.startswith("file:") else counts_dir
-    if not os.path.isdir(local):
-        return None
-    done = [int(d.split("=", 1)[1]) for d in os.listdir(local) if d.startswith("epoch=")
-            and os.path.exists(os.path.join(local, d, "_SUCCESS"))]
-    earlier = [e for e in done if e < epoch_id]
-    return max(earlier) if earlier else None
-
-
 def start(stream: DataFrame, term_map: DataFrame, counts_dir: str, checkpoint: str, *,
           available_now: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        deltas = batch.groupBy("country", "outcome_norm").agg(F.sum("delta").alias("delta"))
-        prev = _previous_epoch(counts_dir, epoch_id)
-        if prev is not None:
-            old = spark.read.parquet(f"{counts_dir}/epoch={prev}").select(
-                "country", "outcome_norm", F.col("n_cases").alias("delta"))
-            deltas = old.unionByName(deltas)
-        counts = deltas.groupBy("country", "outcome_norm").agg(
-            F.sum("delta").cast("bigint").alias("n_cases")).filter(F.col("n_cases") != 0)
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
+    def merge(batch: DataFrame, number: int) -> None:
+        changes = batch
+        if number > 0:
+            finished = datasets.finished(spark, counts_dir, "counts")
+            if number - 1 not in finished:
+                raise FileNotFoundError(f"the counts after batch {number - 1} are missing in {counts_dir}")
+            changes = batch.unionByName(spark.read.parquet(finished[number - 1]).withColumnRenamed(
+                "n_cases", "delta"))
+        counts = changes.groupBy("country", "outcome_norm").agg(F.sum("delta").alias("n_cases"))
+        datasets.write_once(counts.filter("n_cases <> 0"), counts_dir, "counts", number)
 
     writer = (revisions(stream, term_map).writeStream.outputMode("append").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -92,8 +81,8 @@ def start(stream: DataFrame, term_map: DataFrame, counts_dir: str, checkpoint: s
 
 
 def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Counts as of the latest completed epoch."""
-    last = _previous_epoch(counts_dir, 1 << 62)
-    if last is None:
+    """Counts after the latest completed batch; none before the first."""
+    finished = datasets.finished(spark, counts_dir, "counts")
+    if not finished:
         return spark.createDataFrame([], "country string, outcome_norm string, n_cases bigint")
-    return spark.read.parquet(f"{counts_dir}/epoch={last}")
+    return spark.read.parquet(finished[max(finished)])

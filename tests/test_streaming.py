@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casewise.plans import cleaning
-from casewise.sources import tables
+from casewise.sources import current_table, tables
 from casewise.streaming import current_cases, outcome_counts
 from helpers import assert_same_rows
 
@@ -33,10 +33,10 @@ def test_stream_restarts_give_batch_result(spark, data_dir):
     for which in ([1, 2], [3, 4], []):
         _write_parts(spark, store, src, which)
         stream = current_cases.case_line_stream(spark, src + "/*", max_files=1)
-        current_cases.start(stream, table, ckpt).awaitTermination()
+        current_cases.start(stream, table, ckpt, merge_every=3).awaitTermination()
         stream = current_cases.case_line_stream(spark, src + "/*", max_files=1)
         outcome_counts.start(stream, lut, counts, ckpt2).awaitTermination()
-    got = current_cases.read_table(spark, table).collect()
+    got = current_table.read(spark, table).collect()
     cols = list(current_cases.STREAM_COLUMNS)
     expected = cleaning.refresh_case_table(spark, store).select(*cols).collect()
     assert_same_rows(got, expected)
