@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MLLIB_MAX_DEPTH = 30
+# Training rows worth a task of their own; a small table then needs no merging of results in each iteration.
+TASK_ROWS = 50_000
 
 
 def fit_logistic(train: DataFrame, c: float, n_rows: int | None = None, max_iter: int = 500,
                  features: str = "features", label: str = "label",
                  tol: float = 1e-10) -> LogisticRegressionModel:
     n = n_rows if n_rows is not None else train.count()
+    train = train.coalesce(max(1, -(-n // TASK_ROWS)))
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, regParam=1.0 / (c * n), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
