@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from casewise.llm.vector_blocks import (best_of_each_row, pack_vectors, rank_neighbours,
                                         same_width, to_matrix, unpack)
+from casewise.session import cut_lineage
 
 PACK_ROWS = 1024
 FOUND = "query_id long, vec_id long, score double"
@@ -179,12 +180,15 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int, list_rows:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id.  A candidate with the query's own id is not its neighbour.
     Null and zero vectors, vectors with a null or non-finite component and rows
-    with a null id take no part.  Repeated rows of one id count once.
+    with a null id take no part.  Repeated rows of one id count once, with the
+    smallest vector.
     """
+    usable = ("id is not null and exists(vector, x -> x != 0) and "
+              "forall(vector, x -> x is not null and abs(x) < double('infinity'))")
     plain = lambda df: df.select(F.col(id_col).cast("long").alias("id"),
                                  F.col(vector_col).cast("array<double>").alias("vector")).where(
-        "id is not null and vector is not null")
-    rows = plain(vectors)
+        usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = cut_lineage(plain(vectors))
     total = rows.count()
     share = min(1.0, sample_rows / max(total, 1))
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select("vector")
@@ -197,7 +201,7 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int, list_rows:
     lists = assign_lists(rows, index, copy_ratio, copies)
     # Ranges of (list, id) give tasks of equal size, whatever one list holds.
     lists = lists.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
-    asked = assign_lists(plain(queries).groupBy("id").agg(F.min("vector").alias("vector")), index, probe_ratio, probes)
+    asked = assign_lists(plain(queries), index, probe_ratio, probes)
     asked = asked.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
     pairs = pack_vectors(lists, PACK_ROWS).select("key", "ids", "vectors").join(
         pack_vectors(asked, PACK_ROWS).select(

@@ -96,6 +96,13 @@ def test_copies_of_one_vector_rank_by_id(spark):
     assert [i for i, _ in found[3000]] == [0, 3, 6, 9, 12]
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(1, [1.0, 0.1])] * 20 + [(2, [None, 1.0]), (3, [0.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = lists_of(nearest_by_cosine(df, df.where("vec_id = 0"), 5))
+    assert [i for i, _ in found[0]] == [1, 2, 3, 4, 5]
+
+
 def test_walks_reach_the_nearest_centroid():
     points = np.random.default_rng(3).normal(size=(3000, 12))
     index = fit_index(points, 10)
