@@ -7,6 +7,11 @@ almost as near.  A query walks the graph to its nearest centroids, keeps the
 lists whose centroid is within a distance ratio of the nearest one, and scores
 every vector of those lists exactly.
 
+How many lists that takes depends on the table: the more vectors, the more lists
+their neighbours are spread over.  So the true neighbours of some queries are
+found by comparing them with all vectors, and every query searches as many lists
+as those need for the wanted recall.
+
 Lists are stored as packs of bounded size, so a list that holds a third of all
 vectors is spread over many tasks.
 """
@@ -19,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.vector_blocks import (best_of_each_row, pack_vectors, rank_neighbours,
@@ -28,6 +33,7 @@ from casewise.session import cut_lineage
 
 PACK_ROWS = 1024
 FOUND = "query_id long, vec_id long, score double"
+NEAR = 1e-6  # centroids nearer than this count as equally near
 
 
 @dataclass
@@ -83,8 +89,14 @@ def walk(index: PostingIndex, points: np.ndarray, beam: int) -> tuple[np.ndarray
     """Best-first walks over the centroid graph, one for each row of unit ``points``.
 
     Returns the ``beam`` nearest centroids met, nearest first, and their distances.
+    A walk long enough to meet as many links as there are centroids compares with
+    all of them instead.
     """
     n, beam = len(points), min(beam, len(index.centroids))
+    if beam * index.graph.shape[1] >= len(index.centroids):
+        far = np.sqrt(np.maximum(0, 2 - 2 * points @ index.centroids.T))
+        ids = np.argsort(far, axis=1, kind="stable")[:, :beam]
+        return ids, np.take_along_axis(far, ids, 1)
     distance = lambda rows, ids: np.sqrt(np.maximum(
         0, 2 - 2 * np.einsum("nd,nkd->nk", points[rows], index.centroids[ids])))
     seen = np.zeros((n, len(index.centroids)), bool)
@@ -117,6 +129,14 @@ def walk(index: PostingIndex, points: np.ndarray, beam: int) -> tuple[np.ndarray
     return ids, far
 
 
+def nearest_lists(index: PostingIndex, points: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list) for up to ``most`` lists of each unit point, none over ``ratio`` times as far as the nearest."""
+    points = same_width(points, index.centroids)[0][:, :index.centroids.shape[1]]
+    ids, far = walk(index, points, most)
+    row, column = np.nonzero((far <= np.maximum(far[:, :1], NEAR) * ratio) & (ids >= 0))
+    return row, ids[row, column]
+
+
 def assign_lists(rows: DataFrame, index: PostingIndex, ratio: float, most: int) -> DataFrame:
     """Rows of (id, vector) once for each of their lists, as (key, id, extra, vector).
 
@@ -127,18 +147,16 @@ def assign_lists(rows: DataFrame, index: PostingIndex, ratio: float, most: int)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PostingIndex(*held.value)
+        step = min(1024, max(1, (1 << 17) // most))  # bounds the copies held at once
         for whole in batches:
-            for start in range(0, len(whole), 1024):
-                batch = whole.slice(start, 1024)
+            for start in range(0, len(whole), step):
+                batch = whole.slice(start, step)
                 matrix = to_matrix(batch.column("vector"))
                 good = np.flatnonzero(np.isfinite(matrix).all(axis=1) & (matrix != 0).any(axis=1))
-                points = same_width(unit(matrix[good]), index.centroids)[0]
-                points = points[:, :index.centroids.shape[1]]
-                ids, far = walk(index, points, most)
-                row, column = np.nonzero((far <= far[:, :1] * ratio + 1e-9) & (ids >= 0))
+                row, list_ids = nearest_lists(index, unit(matrix[good]), ratio, most)
                 taken = batch.take(pa.array(good[row]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row, column], pa.int64()), taken.column("id"), taken.column("vector")],
+                    [pa.array(list_ids, pa.int64()), taken.column("id"), taken.column("vector")],
                     ["key", "id", "vector"])
 
     return (rows.where("id is not null and vector is not null")
@@ -166,16 +184,76 @@ def score_lists(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFram
             yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
 
+def true_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """(query_id, vec_id, score, vector): the ``k`` nearest of all ``rows`` for a few unit ``queries``."""
+    context = rows.sparkSession.sparkContext
+    held = context.broadcast((ids, queries))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = held.value
+        best = None  # query, id, score and vector of the best so far
+        for whole in batches:
+            for start in range(0, len(whole), 4096):
+                batch = whole.slice(start, 4096)
+                vec_ids, matrix = batch.column("id").to_numpy(), to_matrix(batch.column("vector"))
+                asked, points = same_width(queries, unit(matrix))
+                score = np.where(query_ids[:, None] == vec_ids, -np.inf, asked @ points.T)
+                top = np.argpartition(-score, min(k, len(vec_ids)) - 1, axis=1)[:, :k]
+                row, column = np.repeat(np.arange(len(queries)), top.shape[1]), top.ravel()
+                new = row, vec_ids[column], score[row, column], matrix[column]
+                if best:
+                    vectors = np.vstack(same_width(best[3], new[3]))
+                    new = *(np.concatenate(pair) for pair in zip(best[:3], new[:3])), vectors
+                keep = best_of_each_row(new[0], new[2], new[1], k)
+                best = tuple(part[keep] for part in new)
+        if best:
+            row, vec_ids, score, vectors = (part[best[2] > -np.inf] for part in best)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query_ids[row]), pa.array(vec_ids), pa.array(score), pa.array(list(vectors), pa.list_(pa.float64()))],
+                ["query_id", "vec_id", "score", "vector"])
+
+    # One task for each core: every task returns k rows for each query.
+    found = rows.coalesce(context.defaultParallelism).mapInArrow(compare, FOUND + ", vector array<double>")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).drop("n")
+
+
+def lists_needed(index: PostingIndex, true: pa.Table, ids: np.ndarray, queries: np.ndarray, recall: float,
+                 copies: int, copy_ratio: float, probes: int, probe_ratio: float) -> tuple[int, float]:
+    """``probes`` and ``probe_ratio``, raised until searches find the share ``recall`` of the ``true`` neighbours."""
+    if not len(true):
+        return probes, probe_ratio
+    n = len(index.centroids)
+    neighbour, held_by = nearest_lists(index, unit(to_matrix(true["vector"].combine_chunks())), copy_ratio, copies)
+    order = np.argsort(ids)
+    query = order[np.searchsorted(ids, true["query_id"].to_numpy(), sorter=order)][neighbour]
+    centres = same_width(queries, index.centroids)[0][:, :index.centroids.shape[1]]
+    lists, far = walk(index, centres, n)
+    ratios = np.take_along_axis(far / np.maximum(far[:, :1], NEAR), np.argsort(lists, axis=1), 1)
+    ratio = np.full(len(true), np.inf)
+    np.minimum.at(ratio, neighbour, ratios[query, held_by])
+    # The ratio may lose half of what may be missed, the number of lists the rest.
+    probe_ratio = max(probe_ratio, float(np.quantile(ratio, (1 + recall) / 2, method="higher")) * (1 + 1e-6))
+    while True:
+        searched = np.zeros((len(queries), n), bool)
+        searched[nearest_lists(index, queries, probe_ratio, probes)] = True
+        found = np.unique(neighbour[searched[query, held_by]])
+        if len(found) >= recall * len(true) or probes >= n:
+            return probes, probe_ratio
+        probes = min(n, probes * 5 // 4 + 1)
+
+
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int, list_rows: int = 256,
                       sample_rows: int = 20_000, copies: int = 4, copy_ratio: float = 1.05,
-                      probes: int = 96, probe_ratio: float = 1.3,
+                      probes: int = 96, probe_ratio: float = 1.3, recall: float = 0.95, tested: int = 256,
                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest candidates found for every query, by cosine.
 
     The index is fitted on about ``sample_rows`` vectors chosen by a hash of
     their id; lists have about ``list_rows`` vectors, and no fewer than eight of
-    the sample.  ``copies`` and ``copy_ratio`` bound the lists a vector joins,
-    ``probes`` and ``probe_ratio`` those a query searches.
+    the sample.  ``copies`` and ``copy_ratio`` bound the lists a vector joins.
+    A query searches ``probes`` lists within ``probe_ratio``, or more and farther
+    ones where the true neighbours of ``tested`` queries need them for ``recall``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id.  A candidate with the query's own id is not its neighbour.
@@ -201,7 +279,13 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int, list_rows:
     lists = assign_lists(rows, index, copy_ratio, copies)
     # Ranges of (list, id) give tasks of equal size, whatever one list holds.
     lists = lists.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
-    asked = assign_lists(plain(queries), index, probe_ratio, probes)
+    asked = plain(queries)
+    some = asked.orderBy(F.xxhash64("id"), "id").limit(tested).toArrow()
+    if len(some):
+        ids, points = some["id"].to_numpy(), unit(to_matrix(some["vector"].combine_chunks()))
+        true = true_neighbours(rows, ids, points, k).toArrow()
+        probes, probe_ratio = lists_needed(index, true, ids, points, recall, copies, copy_ratio, probes, probe_ratio)
+    asked = assign_lists(asked, index, probe_ratio, probes)
     asked = asked.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
     pairs = pack_vectors(lists, PACK_ROWS).select("key", "ids", "vectors").join(
         pack_vectors(asked, PACK_ROWS).select(

@@ -86,6 +86,16 @@ def test_posting_lists_find_most_neighbours(spark, store):
             assert score == pytest.approx(cosine(np.array([matrix[i]], float), np.array(matrix[query], float))[0], abs=1e-12)
 
 
+def test_recall_holds_where_neighbours_spread_over_many_lists(spark):
+    matrix = np.random.default_rng(4).normal(size=(6000, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = lists_of(nearest_by_cosine(df, df.where("vec_id % 10 = 0"), 5, list_rows=8, probes=8, probe_ratio=1.01))
+    expected = brute_force(rows, cosine, 5, every=10)
+    hits = sum(len({i for i, _ in expected[q]} & {i for i, _ in found.get(q, [])}) for q in expected)
+    assert hits >= 0.9 * sum(map(len, expected.values()))
+
+
 def test_copies_of_one_vector_rank_by_id(spark):
     rng = np.random.default_rng(2)
     same = rng.normal(size=8).tolist()
