@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never article text.
-LEFT_OUT = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
+LEFT_OUT = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "button",
             "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "menu", "dialog"}
 # Words in a class, id or role that mark an element as something beside the article.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
@@ -34,7 +34,12 @@ IN_HEAD = {"title", "style", "script", "noscript", "template"}
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "option": ({"option"}, {"select"})}
+# Of these, the words for texts that can be longer than the article.
+LONG_BESIDE = {"comment", "comments", "consent", "cookie", "cookies", "disqus", "modal", "newsletter", "notice", "notices",
+               "popup", "subscribe"}
 WORDS = re.compile(r"[a-z0-9]+")
+# Names such as has-sidebar or no-comments describe the layout around them.
+LAYOUT = re.compile(r"(?<![a-z0-9])(?:has|no|with|without)[-_]+[a-z0-9]+")
 
 
 class PageTree(HTMLParser):
@@ -43,6 +48,8 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.links = [-1], [0]  # of each element; links: how many it holds itself
+        self.tags: list[str] = ["body"]
+        self.marks: list[set[str]] = [set()]  # words that say the element stands beside the article
         self.pieces: list[tuple[int, int, bool, str]] = []  # element, block, within a link, text
         self.block = 0
         self.stack: list[tuple[str, int, bool]] = [("body", 0, False)]  # tag, element, left out
@@ -88,14 +95,17 @@ class PageTree(HTMLParser):
         _, element, out = self.stack[-1]
         if not out:
             out = tag in LEFT_OUT or (tag == "header" and not (self.open.get("article") or self.open.get("main")))
-            marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            out = out or bool(marks) and tag not in ("article", "main") and not BESIDE.isdisjoint(WORDS.findall(marks.lower()))
-        if not out and tag not in INLINE:
-            self.parents.append(element)
-            self.links.append(0)
-            element = len(self.parents) - 1
-        elif not out and tag == "a":
-            self.links[element] += 1
+        if not out:
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+            marks = BESIDE.intersection(WORDS.findall(LAYOUT.sub(" ", names))) if names else set()
+            if marks or tag not in INLINE:
+                self.parents.append(element)
+                self.links.append(0)
+                self.tags.append(tag)
+                self.marks.append(marks | {"form"} if tag == "form" else marks)
+                element = len(self.parents) - 1
+            if tag == "a":
+                self.links[element] += 1
         self.stack.append((tag, element, out))
         self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -119,6 +129,38 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, body_link_sh
     return chars / tags * evidence / math.log(1 + base)
 
 
+def elements_beside(tree: PageTree, plain: list[int]) -> list[bool]:
+    """Whether each element is, or stands in, a form or a part named as something beside the article.
+
+    ``plain`` has the characters outside links that stand directly in each
+    element.  A part around the page's longest article is layout, whatever its
+    name, and so is one with most of the page's text.  Forms, comments and notices
+    can be longer than an article, so they also need the headline; a form is
+    layout too if there is no text outside it.
+    """
+    parents, tags, n = tree.parents, tree.tags, len(tree.parents)
+    inside, headed = plain[:], [tag == "h1" for tag in tags]
+    for i in range(n - 1, 0, -1):
+        inside[parents[i]] += inside[i]
+        headed[parents[i]] |= headed[i]
+    articles = [i for i in range(n) if tags[i] in ("article", "main") and not tree.marks[i]]
+    layout = {0}
+    at = max(articles, key=inside.__getitem__, default=0)
+    while at:
+        layout.add(at)
+        at = parents[at]
+    beside = [False] * n
+    for i in range(1, n):
+        marks = tree.marks[i]
+        if marks and i not in layout and tags[i] not in ("article", "main"):
+            most = 2 * inside[i] > inside[0]
+            can_be_long = "form" in marks or not LONG_BESIDE.isdisjoint(marks)
+            whole = marks == {"form"} and inside[i] == inside[0]
+            beside[i] = not (most and (headed[i] or whole or not can_be_long))
+        beside[i] |= beside[parents[i]]
+    return beside
+
+
 def article_elements(tree: PageTree) -> set[int]:
     """Elements of the densest subtree and of the parts beside it that reach the threshold."""
     parents, n = tree.parents, len(tree.parents)
@@ -127,14 +169,18 @@ def article_elements(tree: PageTree) -> set[int]:
         length = len(text) - text.count(" ")
         own[element] += length
         own_links[element] += length if linked else 0
-    chars, links, tags, link_tags = own[:], own_links[:], [1] * n, tree.links[:]
+    beside = elements_beside(tree, [a - b for a, b in zip(own, own_links)])
+    held = lambda column: [0 if out else x for x, out in zip(column, beside)]
+    own, own_links, own_tags = held(own), held(own_links), held(tree.links)
+    chars, links, tags, link_tags = own[:], own_links[:], held([1] * n), own_tags[:]
     for i in range(n - 1, 0, -1):  # children come after their parent
         for column in (chars, links, tags, link_tags):
             column[parents[i]] += column[i]
     share = links[0] / max(chars[0], 1)
     dense = [density(*x, share) for x in zip(chars, tags, links, link_tags)]
     # Text that stands directly in an element counts as a child without tags.
-    total = [density(own[i], 1, own_links[i], tree.links[i], share) for i in range(n)]
+    direct = [density(own[i], 1, own_links[i], own_tags[i], share) for i in range(n)]
+    total = direct[:]
     for i in range(1, n):
         total[parents[i]] += dense[i]
     best = max(range(n), key=total.__getitem__)
@@ -151,7 +197,7 @@ def article_elements(tree: PageTree) -> set[int]:
     for i in range(1, n):
         if place[i] == 2 and (place[parents[i]] == 1 or place[parents[i]] == 0 and dense[i] >= threshold):
             place[i] = 1
-    return {i for i in range(n) if place[i] == 1}
+    return {i for i in range(n) if not beside[i] and place[i] == 1}
 
 
 def main_text(html: str | None) -> str:

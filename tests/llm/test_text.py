@@ -126,6 +126,21 @@ def test_main_text(page, text):
     assert page_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='layout has-sidebar'>", "</div>"), ("<div class='no-comments'>", "</div>"), ("<div class='with-ads'>", "</div>"),
+    ("<div class='sidebar-right'>", "</div>"), ("<form action=/>", "</form>"), ("<div id=comments-layout>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_layout_around_an_article_stays(start, end, tag):
+    page = (f"{start}<{tag}><h1>Headline</h1>{BODY}</{tag}><div class=sidebar>Beside</div>"
+            f"<div class=comments><article class=comment>{BODY}</article></div>{end}<footer>Imprint</footer>")
+    assert page_text.main_text(page) == f"Headline\n{STORY}"
+
+
+def test_long_comments_go():
+    page = f"<article>{BODY * 2}</article><div class=comments><article>{BODY}</article><article>{BODY}</article>{BODY * 4}</div>"
+    assert page_text.main_text(page) == f"{STORY}\n{STORY}"
+
+
 # --- fingerprints ---------------------------------------------------------
 
 def plain_fingerprint(text):
