@@ -2,8 +2,9 @@
 
 A page's elements form a tree.  Each element's density is its characters for each
 tag, lowered where much of the text is links.  The element whose children have
-the largest sum of densities holds the article; the lowest density on its way up
-to the body is the threshold that other parts must reach to belong to it.
+the largest sum of densities is the core of the article, and what encloses it as
+one article is kept whole, short parts included; the lowest density on the core's
+way up to the body is the threshold that other parts must reach to belong to it.
 """
 
 from __future__ import annotations
@@ -161,8 +162,31 @@ def elements_beside(tree: PageTree, plain: list[int]) -> list[bool]:
     return beside
 
 
+def article_root(tree: PageTree, path: list[int], chars: list[int], links: list[int]) -> int:
+    """The element on the ``path`` from the densest one up to the body that holds the whole article.
+
+    That is the main element if no article element stands on the path.  Otherwise
+    it is the outermost article, or the highest element around it within main that
+    adds no part made up mostly of links.  On a page without either, the search
+    for such an element goes from the densest one up to the body.
+    """
+    articles = [i for i in path if tree.tags[i] == "article"]
+    mains = [i for i in path if tree.tags[i] == "main"]
+    if not articles and mains:
+        return mains[-1]
+    at = articles[-1] if articles else path[0]
+    last = mains[-1] if mains else at if articles else 0
+    linked = [2 * b > a for a, b in zip(chars, links)]
+    heavy = [0] * len(chars)
+    for i in range(1, len(chars)):
+        heavy[tree.parents[i]] += linked[i]
+    while at != last and heavy[tree.parents[at]] == linked[at]:
+        at = tree.parents[at]
+    return at
+
+
 def article_elements(tree: PageTree) -> set[int]:
-    """Elements of the densest subtree and of the parts beside it that reach the threshold."""
+    """Elements of the article around the densest subtree and of the parts beside it that reach the threshold."""
     parents, n = tree.parents, len(tree.parents)
     own, own_links = [0] * n, [0] * n
     for element, _, linked, text in tree.pieces:
@@ -189,15 +213,16 @@ def article_elements(tree: PageTree) -> set[int]:
     while path[-1]:
         path.append(parents[path[-1]])
     threshold = min(dense[i] for i in path)
+    root = article_root(tree, path, chars, links)
     # 0: above the article, so only its dense parts count; 1: article; 2: beside it.
     place = [2] * n
-    for i in path:
+    for i in path[path.index(root):]:
         place[i] = 0
-    place[best] = 1
+    place[root] = 1
     for i in range(1, n):
         if place[i] == 2 and (place[parents[i]] == 1 or place[parents[i]] == 0 and dense[i] >= threshold):
             place[i] = 1
-    return {i for i in range(n) if not beside[i] and place[i] == 1}
+    return {i for i in range(n) if not beside[i] and (place[i] == 1 or place[i] == 0 and direct[i] >= threshold)}
 
 
 def main_text(html: str | None) -> str:

@@ -126,6 +126,19 @@ def test_main_text(page, text):
     assert page_text.main_text(page) == text
 
 
+LINKS = "<ul><li><a href=/>Another story</a><li><a href=/>One more story</a></ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h1>Headline</h1><div class=entry>{BODY * 3}</div>The end.</article><p>Imprint</p>", f"Headline\n{STORY}\n{STORY}\n{STORY}\nThe end."),
+    (f"<main><h1>Headline</h1><section>{BODY * 3}</section><section><p>Short.</p></section></main>", f"Headline\n{STORY}\n{STORY}\n{STORY}\nShort."),
+    (f"{LINKS}<div><h1>Headline</h1>By a writer<div>{BODY * 3}</div></div>", f"Headline\nBy a writer\n{STORY}\n{STORY}\n{STORY}"),
+    (f"{LINKS}{STORY}<div>{BODY * 3}</div>", f"{STORY}\n{STORY}\n{STORY}\n{STORY}"),
+])
+def test_short_parts_of_an_article_stay(page, text):
+    assert page_text.main_text(page) == text
+
+
 @pytest.mark.parametrize("start, end", [
     ("<div class='layout has-sidebar'>", "</div>"), ("<div class='no-comments'>", "</div>"), ("<div class='with-ads'>", "</div>"),
     ("<div class='sidebar-right'>", "</div>"), ("<form action=/>", "</form>"), ("<div id=comments-layout>", "</div>")])
