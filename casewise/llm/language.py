@@ -119,7 +119,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500, id_col: str = "
                   lang_col: str = "lang") -> ByteNetwork | None:
     """Train on at most about ``per_language`` texts of every value of ``lang_col``.
 
-    Texts are chosen by a hash of their id, and a stretch of up to 600 characters
+    Texts are chosen by a hash of their id, or of the text without one, and a stretch of up to 600 characters
     at a place set by that hash is used of each.  Rows without text or language
     are not used; null if none is left.  The set of languages must be small.
     """
@@ -128,7 +128,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500, id_col: str = "
     if not counts:
         return None
     chance = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, per_language / n))))
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30))
+    hashed = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit("sample"), F.col(text_col))).otherwise(
+        F.xxhash64(F.lit("sample"), F.col(id_col)))
+    draw = F.pmod(hashed, F.lit(1 << 30))
     place = F.pmod(F.xxhash64(F.lit("place"), F.col(id_col)), F.greatest(F.length(text_col) - 600, F.lit(0)) + 1) + 1
     sample = (rows.where(draw < chance[F.col(lang_col)] * F.lit(1 << 30))
               .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),

@@ -36,7 +36,8 @@ def share_budget(sizes: list[int], weights: list[float], most_epochs: int) -> li
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_epochs: int = 3, seed: int = 11,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                row_col: str | None = None) -> DataFrame:
     """How much of every document a weighted mix of the sources takes.
 
     Sources in order of their code points, null last, have ``weights`` in turn.
@@ -46,11 +47,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_ep
     counted).  The document on which a budget ends is taken in part, so each
     source gives its target to the word.  The list of sources must be small, as
     anyone's who sets weights for them; their documents may be any number.
-    Documents of repeated ids are ordered by size.
+    Documents of repeated ids are ordered by size, then by ``row_col`` if given: a
+    unique key of the rows, which is returned too.
     """
+    keys = [row_col] if row_col else []
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), count_words(F.col(text_col)).alias("size"),
-                        F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
-    placed = running_totals(sized, ["source"], [F.col("draw"), F.col("id"), F.col("size")], {"through": F.col("size")})
+                        F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"), *keys)
+    placed = running_totals(sized, ["source"], [F.col(c) for c in ("draw", "id", "size", *keys)], {"through": F.col("size")})
     totals = placed.groupBy("source").agg(F.max("through_total").alias("size")).collect()
     totals = sorted(totals, key=lambda r: (r["source"] is None, r["source"]))
     targets = share_budget([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], most_epochs)
@@ -62,14 +65,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_ep
     return (placed.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("epochs", F.when(F.col("through_total") > 0, F.floor(budget / F.col("through_total"))).otherwise(0))
             .select(F.col("id").alias(id_col), "size", "source", F.col("through_total").alias("source_size"), "target",
-                    (F.col("epochs") * F.col("size") + last).cast("long").alias("taken")))
+                    (F.col("epochs") * F.col("size") + last).cast("long").alias("taken"), *keys))
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` takes them, whole.
 
     A document taken in part stays if at least half of it is taken.  One without
-    words costs no budget and stays once.  Ids must be unique.
+    words costs no budget and stays once.  ``id_col`` must be unique and not null.
     """
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
     wanted = mix.select(F.col(id_col).alias("_id"), copies.alias("_copies")).where("_copies > 0")

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from casewise.llm import bpe, histogram_shards, language, license_scan, mixing, page_text, queries, simhash
 from casewise.llm.components import connected_components
 
@@ -245,6 +246,12 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(df, None).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_texts_without_ids(spark):
+    rows = [(None, f"the cat and the dog {i}", "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(docs, per_language=100) is not None
+
+
 # --- tokens ---------------------------------------------------------------
 
 @pytest.fixture(scope="module")
@@ -327,3 +334,24 @@ def test_mix_of_odd_sources(spark):
     mixed = mixing.mixed_documents(df, mix)
     assert mixed.columns == df.columns and mixed.where("source = 'tiny'").count() >= 3 * 8
     assert mixing.mix_sources(df.where("doc_id < 0")).count() == 0
+
+
+# --- pipeline -------------------------------------------------------------
+
+TWINS = [(None, "a text without an id", "web"), (7, "copies of one row", "web"), (7, "copies of one row", "web"),
+         (7, "another text under that id", "books"), (3, "the smallest id stays", "web"), (5, "the smallest id stays", "web"),
+         (None, "the smallest id stays", "web"), (None, "two rows and no id", "web"), (None, "two rows and no id", "web")]
+
+
+def test_near_duplicates_without_unique_ids_leave_one_row(spark):
+    docs = spark.createDataFrame(TWINS, "doc_id long, text string, source string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted({(i, t) for i, t, _ in TWINS if (i, t) not in [
+        (5, "the smallest id stays"), (None, "the smallest id stays")]}, key=str)
+
+
+def test_mix_without_unique_ids_meets_its_budget(spark):
+    rows = [(None if i % 3 else 1, "one two three four", "web" if i % 2 else "books") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in mixed} == {"books": 20, "web": 40}
