@@ -1,7 +1,7 @@
 """Corpus jobs: each reads a table of the store and applies one operator to all of it.
 
-``store`` is a folder with ``documents``, ``embeddings``, ``pages`` and
-``conversations`` as Parquet tables.
+``store`` is a folder with ``documents``, ``benchmark``, ``embeddings``, ``pages``
+and ``conversations`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import (bpe, exact_search, histogram_shards, language, license_scan, mixing,
-                          page_text, posting_search, simhash)
+from casewise.llm import (bpe, exact_search, histogram_shards, language, lexical_search, license_scan,
+                          mixing, page_text, posting_search, simhash, token_links, web_archives)
+from casewise.session import stored
 from casewise.sources.tables import read_table
 
 
@@ -76,3 +77,19 @@ def source_mix(spark: SparkSession, store: str) -> DataFrame:
     """Words that a weighted mix of the sources takes of every document."""
     return mixing.mix_sources(read_table(spark, store, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def ranked_documents(spark: SparkSession, store: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, store, "documents"), read_table(spark, store, "benchmark"), k=10)
+
+
+def linked_tokens(spark: SparkSession, store: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document."""
+    return token_links.link_tokens(read_table(spark, store, "documents"))
+
+
+def archived_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Every web page as it is read back from the archives that it was written to."""
+    archives = stored(web_archives.write_archives(read_table(spark, store, "pages")), "web-archives")
+    return web_archives.read_archives(archives)
