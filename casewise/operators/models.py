@@ -36,6 +36,16 @@ def fit_logistic(train: DataFrame, c: float, n_rows: int | None = None, max_iter
     return lr.fit(train)
 
 
+def packed_rows(train: DataFrame) -> tuple[DataFrame, int]:
+    """Training rows in as few partitions as ``TASK_ROWS`` allows, and how many fits may then run at once.
+
+    MLlib draws a forest's bootstrap samples per partition, so their number is part
+    of what fixes such a forest; it depends on the number of rows alone.
+    """
+    parts = max(1, -(-train.count() // TASK_ROWS))
+    return train.repartition(parts, "case_id"), max(2, train.sparkSession.sparkContext.defaultParallelism // parts)
+
+
 def clamp_depth(depth: int) -> int:
     if depth > MLLIB_MAX_DEPTH:
         warnings.warn(f"tree depth {depth} exceeds MLlib's limit; using {MLLIB_MAX_DEPTH}",

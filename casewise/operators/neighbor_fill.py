@@ -4,7 +4,8 @@ Gaps start at the training mean.  Each round then refills every incomplete
 column, from fewest to most gaps, with the mean of the k nearest training rows
 (Euclidean over the other columns, unscaled) among those where the column is
 observed.  Rounds stop once none of them changes a training row by more than
-``tol`` times the largest observed magnitude, or after ``max_iter``.
+``tol`` times the largest observed magnitude, or after ``max_iter``; columns with
+equally many gaps go in the order given.
 
 A fill depends only on which values a row has, so the rounds run on the
 distinct incomplete rows (*profiles*); rows to fill and rows to learn from move
@@ -16,7 +17,7 @@ there bounds which other slices can hold anything nearer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.functions.tasks import ship_with_tasks
-from casewise.session import cut_lineage
+from casewise.session import cut_lineage, stored
 
 ship_with_tasks(__name__)
 
@@ -133,24 +134,40 @@ def _fill(profiles: DataFrame, fixed: DataFrame, slices: Slices, col: str, cols:
     return profiles.join(means, "pid", "left").withColumn(col, F.coalesce("mean", col)).drop("mean")
 
 
-def _rounds(profiles: DataFrame, steps: dict[str, tuple[DataFrame, Slices]], cols: Sequence[str],
-            k: int, max_iter: int, bound: float) -> Iterator[DataFrame]:
-    """Profiles after every round, until one changes too little."""
+def _settle(profiles: DataFrame, steps: dict[str, tuple[DataFrame, Slices]], cols: Sequence[str],
+            k: int, max_iter: int, bound: float) -> tuple[DataFrame, int]:
+    """Profiles after the last round, and the number of rounds.
+
+    A round depends only on the values before it.  Values that were there before
+    therefore come back in a circle, and the last round's are known at once.
+    """
     change = sum((F.abs(F.col(c) - F.col(f"before_{c}")) for c in steps), F.lit(0.0))
-    for _ in range(max_iter):
+    learnt = F.when(F.size("donors") > 0, change)
+    mark = F.sum(F.xxhash64("pid", *cols).cast("decimal(38)"))
+    after: list[DataFrame] = []
+    seen: dict[object, int] = {}
+    for number in range(1, max_iter + 1):
         profiles = profiles.withColumns({f"before_{c}": F.col(c) for c in steps})
         for col, (fixed, slices) in steps.items():
-            profiles = cut_lineage(_fill(profiles, fixed, slices, col, cols, k))
-        yield profiles
-        if (profiles.where(F.size("donors") > 0).agg(F.max(change)).first()[0] or 0.0) < bound:
-            return
+            profiles = stored(_fill(profiles, fixed, slices, col, cols, k), "numeric-fill")
+        moved, values = profiles.agg(F.max(learnt), mark).first()
+        if (moved or 0.0) < bound:
+            return profiles, number
+        after.append(profiles)
+        if values in seen:
+            circle = number - seen[values]
+            return after[seen[values] + (max_iter - number) % circle - 1], max_iter
+        seen[values] = number
+    return profiles, max_iter
 
 
 def fill_from_neighbors(df: DataFrame, cols: Sequence[str], key: str, train: Column, *, k: int = 5,
                         max_iter: int = 100, tol: float = 1e-3,
-                        slice_rows: int = SLICE_ROWS) -> DataFrame:
+                        slice_rows: int = SLICE_ROWS, rounds_col: str | None = None) -> DataFrame:
     """``df`` with the gaps of ``cols`` filled, as doubles; observed values never change.
 
+    ``rounds_col`` names a column to add with the number of rounds that were run.
+
     Only rows where ``train`` holds are learnt from.  With fewer than k of them
     to choose from, all count; a column without any observed one becomes 0, and
     a single column has no others to compare, so its gaps take the mean.
@@ -163,7 +180,7 @@ def fill_from_neighbors(df: DataFrame, cols: Sequence[str], key: str, train: Col
                        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"gaps_{c}") for c in cols],
                        *[F.max(F.abs(c)).alias(f"top_{c}") for c in cols]).first()
     means = {c: stats[f"mean_{c}"] or 0.0 for c in cols}
-    todo = sorted((c for c in cols if stats[f"gaps_{c}"]), key=lambda c: (stats[f"gaps_{c}"], c))
+    todo = sorted((c for c in cols if stats[f"gaps_{c}"]), key=lambda c: stats[f"gaps_{c}"])
     bound = tol * max((stats[f"top_{c}"] or 0.0 for c in cols), default=0.0)
 
     # The k smallest keys of equal training rows are all that ties can ask for.
@@ -189,9 +206,9 @@ def fill_from_neighbors(df: DataFrame, cols: Sequence[str], key: str, train: Col
             "part", slices.at(F.col(slices.column)))
         steps[col] = (fixed.withColumn("block", slices.block(F.col("part"), "donor"))
                       .repartition("part", "block").persist(), slices)
+    rounds = 0
     if steps:
-        for profiles in _rounds(profiles, steps, cols, k, max_iter, bound):
-            pass
+        profiles, rounds = _settle(profiles, steps, cols, k, max_iter, bound)
     for fixed, _ in steps.values():
         fixed.unpersist()
 
@@ -199,4 +216,5 @@ def fill_from_neighbors(df: DataFrame, cols: Sequence[str], key: str, train: Col
     same = [F.col(c).eqNullSafe(F.col(f"given_{c}")) for c in cols]
     mended = rows.where(gap).join(filled, same, "left").withColumns(
         {c: F.col(f"filled_{c}") for c in cols}).select(*df.columns)
-    return rows.where(f"not ({gap})").select(*df.columns).unionByName(mended)
+    out = rows.where(f"not ({gap})").select(*df.columns).unionByName(mended)
+    return out.withColumn(rounds_col, F.lit(rounds)) if rounds_col else out

@@ -127,10 +127,10 @@ def impute_categorical_forest(spark: SparkSession, store: str) -> DataFrame:
 
 
 def numeric_filled_cases(spark: SparkSession, store: str) -> DataFrame:
-    """Split cases with the numeric gaps filled from the nearest training rows."""
+    """Split cases with the numeric gaps filled from the nearest training rows, and the ``rounds`` that took."""
     df = split_cases(spark, store).select("case_id", "split", F.col(presets.LABEL).alias("label"),
                                           *CATS, *NUMERIC)
-    return fill_from_neighbors(df, NUMERIC, "case_id", encoding.is_train())
+    return fill_from_neighbors(df, NUMERIC, "case_id", encoding.is_train(), rounds_col="rounds")
 
 
 def impute_numeric_knn(spark: SparkSession, store: str) -> DataFrame:
@@ -138,6 +138,11 @@ def impute_numeric_knn(spark: SparkSession, store: str) -> DataFrame:
     return numeric_filled_cases(spark, store).select("case_id", "split", *NUMERIC)
 
 
+def impute_numeric_knn_rounds(spark: SparkSession, store: str) -> DataFrame:
+    """The filled numeric features of every case, and how many rounds they took to settle."""
+    return numeric_filled_cases(spark, store).select("case_id", "split", *NUMERIC, "rounds")
+
+
 def fit_preprocessor(spark: SparkSession, store: str) -> DataFrame:
     """Model vectors after the fitted chain: mode fill and one-hot for categoricals,
     iterative neighbour fill then scaling for numerics."""
