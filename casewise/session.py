@@ -53,5 +53,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     loop of joins can run any number of rounds.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
