@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 
 from casewise import presets
 from casewise.functions.dates import date_parts, parse_day_first
-from casewise.operators import clean, current
+from casewise.operators import clean, current, groups
 from casewise.session import scratch_path
-from casewise.sources import current_table, datasets, tables
+from casewise.sources import current_table, datasets, tables, version_history
 
 CURRENT_COLUMNS = (
     "case_id", "updated_at", "ingested_at", "age", "sex", "country", "latitude", "longitude",
@@ -53,6 +53,21 @@ def refresh_case_table(spark: SparkSession, store: str, table_dir: str | None =
     return current_table.read(spark, table_dir)
 
 
+HISTORY_COLUMNS = ("case_id", "version", "updated_at as valid_from", "valid_to", "ingested_at", "changed_columns", "age", "sex",
+                   "country", "date_confirmation", "outcome", "date_death_or_discharge")
+
+
+def case_version_history(spark: SparkSession, store: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the history of all case versions in ``table_dir`` up to date and return it.
+
+    Like ``refresh_case_table``, it adds what arrived since the last run, and builds
+    the table anew in scratch space when no folder is given.
+    """
+    table_dir = table_dir or scratch_path(spark, "case-history")
+    version_history.upsert_arrivals(tables.case_lines(spark, store), table_dir)
+    return version_history.read(spark, table_dir).selectExpr(*HISTORY_COLUMNS)
+
+
 def eligible_cases(spark: SparkSession, store: str) -> DataFrame:
     cols = ["case_id", "updated_at", "outcome", "sex", "age", "date_confirmation"]
     return eligible_current(spark, store, cols).select(*cols)
@@ -179,6 +194,33 @@ def fatality_rate_by_country_month(spark: SparkSession, store: str) -> DataFrame
     )
 
 
+def fatality_by_condition(spark: SparkSession, store: str) -> DataFrame:
+    """Fatality of eligible cases with and without each symptom and chronic disease that any of them names."""
+    df = eligible_current(spark, store, ["outcome", "symptoms", "chronic_disease"])
+    df = clean.normalize_outcome(df, tables.term_map(spark, store)).withColumn("label", clean.binary_label(F.col("outcome_norm")))
+    return groups.fatality_by_item(df, {"symptom": "symptoms", "chronic_disease": "chronic_disease"})
+
+
+def death_risk_over_time(spark: SparkSession, store: str) -> DataFrame:
+    """Risk of death by days since confirmation and age band; unresolved cases count until they were last seen."""
+    lut = tables.term_map(spark, store)
+    df = current_cases(spark, store, ["age", "outcome", "date_confirmation", "date_death_or_discharge"])
+    df = clean.bucket_age(clean.normalize_outcome(df, lut), lut)
+    end = F.coalesce(parse_day_first(F.col("date_death_or_discharge")), F.to_date("updated_at"))
+    kind = (F.when(F.col("outcome_norm") == presets.POSITIVE_OUTCOME, "death")
+            .when(F.col("outcome_norm").isin("Recovered", "Discharged"), "recovery"))
+    ends = df.select("age_band", F.datediff(end, parse_day_first(F.col("date_confirmation"))).alias("day"), kind.alias("kind"))
+    return groups.risk_over_time(ends.where("day >= 0"), "age_band")
+
+
+def hospital_load_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Patients in hospital by country, on every day on which a stay begins or ends."""
+    df = current_cases(spark, store, ["country", "date_admission_hospital", "date_death_or_discharge"])
+    stays = df.select("country", parse_day_first(F.col("date_admission_hospital")).alias("begins"),
+                      parse_day_first(F.col("date_death_or_discharge")).alias("ends"))
+    return groups.load_by_day(stays.where("begins is not null"), "country")
+
+
 def days_to_outcome_quantiles_approx(spark: SparkSession, store: str) -> DataFrame:
     df = eligible_current(spark, store, ["outcome", "date_confirmation", "date_death_or_discharge"])
     df = clean.normalize_outcome(df, tables.term_map(spark, store))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets
-from casewise.operators import metrics, ranking
+from casewise.operators import groups, metrics, ranking
 from casewise.operators import scores as score_ops
-from casewise.operators.clean import binary_label, normalize_outcome
-from casewise.plans.cleaning import eligible_current
+from casewise.operators.clean import binary_label, bucket_age, normalize_outcome
+from casewise.plans.cleaning import current_cases, eligible_current
 from casewise.sources import tables
 
 RUN_MODEL_SPLIT = ("run_id", "model", "split")
@@ -107,3 +107,11 @@ def risk_bin_threshold_rates(spark: SparkSession, store: str) -> DataFrame:
 def approx_risk_deciles(spark: SparkSession, store: str) -> DataFrame:
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     return ranking.approx_quantiles(_test_scores(spark, store), RUN_MODEL, qs)
+
+
+def error_rates_by_patient_group(spark: SparkSession, store: str) -> DataFrame:
+    """Missed deaths, false alarms and calibration of every model by age band, sex and country."""
+    patients = bucket_age(current_cases(spark, store, ["age", "sex", "country"]), tables.term_map(spark, store))
+    attributes = ["age_band", "sex", "country"]
+    scored = _test_scores(spark, store).join(patients.select("case_id", *attributes), "case_id")
+    return groups.error_rates(scored, RUN_MODEL, attributes)

@@ -17,7 +17,7 @@ from casewise.sources import datasets
 MERGE_EVERY = 20
 
 
-def _parts(spark: SparkSession, table_dir: str) -> list[str]:
+def parts(spark: SparkSession, table_dir: str) -> list[str]:
     """The newest merged dataset and the upserts after it."""
     merged = datasets.finished(spark, table_dir, "merged")
     newest = max(merged, default=-1)
@@ -27,11 +27,11 @@ def _parts(spark: SparkSession, table_dir: str) -> list[str]:
 
 def read(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per case: its newest version among all upserts."""
-    parts = _parts(spark, table_dir)
-    if not parts:
+    found = parts(spark, table_dir)
+    if not found:
         raise FileNotFoundError(f"no current case table in {table_dir}")
-    rows = spark.read.parquet(*parts)
-    return rows if len(parts) == 1 else latest_versions(rows)
+    rows = spark.read.parquet(*found)
+    return rows if len(found) == 1 else latest_versions(rows)
 
 
 def upsert(rows: DataFrame, table_dir: str, number: int, merge_every: int = MERGE_EVERY) -> None:

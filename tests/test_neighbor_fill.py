@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewise.operators.neighbor_fill import fill_from_neighbors
+from casewise.session import stored
 
 
 def by_loop(values, train, k, max_iter, tol):
@@ -49,3 +50,21 @@ def test_column_without_values_becomes_zero(spark):
     df = spark.createDataFrame([("x", None, 1.0), ("y", None, None)], "id string, a double, b double")
     got = fill_from_neighbors(df, ["a", "b"], "id", F.lit(True), max_iter=3).orderBy("id").collect()
     assert [tuple(r) for r in got] == [("x", 0.0, 1.0), ("y", 0.0, 1.0)]
+
+
+def test_a_loop_of_joins_keeps_a_small_size_estimate(spark):
+    rows = spark.range(5).select("id", F.col("id").alias("x"))
+    for _ in range(40):
+        rows = stored(rows.join(rows.select("id", F.col("x").alias("y")), "id").select("id", (F.col("x") + F.col("y")).alias("x")), "loop")
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 40
+    assert rows.where("id = 1").first()["x"] == 2 ** 40
+
+
+def test_rounds_that_go_in_circles_end_as_if_all_were_run(spark):
+    rows = [("a", 0.0, 0.0), ("b", 1.0, 5.0), ("c", 4.0, 1.0), ("d", None, None), ("e", 9.0, 9.0)]
+    cases = spark.createDataFrame(rows, "case_id string, x double, y double")
+    fill = lambda n: fill_from_neighbors(cases, ["x", "y"], "case_id", F.lit(True), k=2, tol=0.0, max_iter=n, rounds_col="rounds")
+    many, few = (sorted(map(tuple, fill(n).collect())) for n in (100, 3))
+    assert {r[3] for r in many} == {100} and {r[3] for r in few} == {3}
+    states = [[r[:3] for r in map(tuple, fill(n).orderBy("case_id").collect())] for n in (4, 5)]
+    assert [r[:3] for r in many] in states
