@@ -19,12 +19,15 @@ import hashlib
 import heapq
 import io
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +48,13 @@ MERGED_PAIRS = 200_000
 #: Pairs in a compressed piece of a run; a merge holds one piece of every run.
 PIECE_PAIRS = 1000
 
+#: How byte-level BPE files of this kind split a text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: The character that stands for a space in sentencepiece models, and words with the spaces before them.
+SPACE, WORD = "\u2581", re.compile(" +[^ ]*")
+KNOWN_WORDS = 300_000
+
 RUN = "docs binary, links binary, parts array<struct<part int, pairs array<binary>, holders array<binary>>>"
 DOC = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
@@ -81,16 +91,47 @@ def byte_level_side(model: bytes) -> Side:
     byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
     names = [tokenizer.id_to_token(n) or "" for n in range(tokenizer.get_vocab_size())]
     pieces = [bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names]
-    return Side(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
-                pieces)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    # The same vocabulary in the order of its merges, which this reader encodes several times faster.
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+        piece: n for n, (name, piece) in enumerate(zip(names, pieces)) if name not in special})
+
+    def encode(texts: Sequence[str]) -> list[list[int]]:
+        try:
+            return [fast.encode_ordinary(" " + t) for t in texts]
+        except BaseException as exc:
+            # The fast reader gives up on endless runs of white space.
+            if not isinstance(exc, ValueError) and type(exc).__name__ != "PanicException":
+                raise
+            return [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+
+    return Side(encode, pieces)
 
 
 def piece_side(model: bytes) -> Side:
-    """A sentencepiece model that puts a space in front itself."""
+    """A sentencepiece model that puts a space in front itself.
+
+    No piece has a space behind another character, so a text's words, each with the
+    spaces before it, are cut independently, and a word is encoded once for many texts.
+    """
     reader = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [bytes([int(name[1:-1], 16)]) if reader.is_byte(n) else name.replace("\u2581", " ").encode()
-              for n, name in enumerate(map(reader.id_to_piece, range(reader.get_piece_size())))]
-    return Side(lambda texts: reader.encode(list(texts), num_threads=1), pieces)
+    names = [reader.id_to_piece(n) for n in range(reader.get_piece_size())]
+    pieces = [bytes([int(name[1:-1], 16)]) if reader.is_byte(n) else name.replace(SPACE, " ").encode()
+              for n, name in enumerate(names)]
+    apart = not any(SPACE in name.lstrip(SPACE) for name in names)
+    known: dict[str, list[int]] = {}
+
+    def encode(texts: Sequence[str]) -> list[list[int]]:
+        if not apart or any(SPACE in text for text in texts):
+            return reader.encode(list(texts), num_threads=1)
+        words = [WORD.findall(" " + text) for text in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list(set(chain.from_iterable(words)).difference(known))
+        known.update(zip(new, reader.encode([word[1:] for word in new], num_threads=1)))
+        return [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]
+
+    return Side(encode, pieces)
 
 
 def encode_alike(texts: Sequence[str], sides: Sequence[Side]) -> list[list[list[int]]]:
@@ -126,23 +167,30 @@ def join_groups(ids: Sequence[np.ndarray], groups: Sequence[np.ndarray], docs: n
 def link_texts(texts: Sequence[str], sides: Sequence[Side]) -> tuple[pd.DataFrame, np.ndarray]:
     """Counts of each text, and all links as numbers in order."""
     encoded = encode_alike(texts, sides)
-    sizes = [np.array([len(i) for i in own], np.int64) for own in encoded]
-    ids = [np.fromiter((i for own in side for i in own), np.int64, int(size.sum())) for side, size in zip(encoded, sizes)]
+    sizes = [np.fromiter(map(len, own), np.int64, len(texts)) for own in encoded]
+    ids = [np.fromiter(chain.from_iterable(own), np.int64, int(size.sum())) for own, size in zip(encoded, sizes)]
+    # All texts stand in one row of bytes, which marks where tokens of either side end.
     ends = [np.cumsum(side.lengths[own]) for side, own in zip(sides, ids)]
-    spans = np.union1d(*ends)
+    marks = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), bool)
+    for mark, end in zip(marks, ends):
+        mark[end] = True
+    spans = np.flatnonzero(marks[0] | marks[1])
     place = [np.searchsorted(end, spans) for end in ends]
-    doc = np.repeat(np.arange(len(texts)), sizes[0])
-    link_doc = doc[place[0]] if len(spans) else np.zeros(0, np.int64)
-    shared = ends[0][np.searchsorted(ends[0], ends[1]).clip(max=max(len(ends[0]) - 1, 0))] == ends[1] if len(spans) else []
-    group_ends = ends[1][shared] if len(spans) else np.zeros(0, np.int64)
-    groups = [np.searchsorted(group_ends, end) for end in ends]
+    both = marks[0] & marks[1]
+    group_ends = np.flatnonzero(both)
+    doc = [np.repeat(np.arange(len(texts)), size) for size in sizes]
+    link_doc = doc[0][place[0]]
+    per_text = lambda docs: np.bincount(docs, minlength=len(texts))
     counts = pd.DataFrame({
-        "n_a": sizes[0], "n_b": sizes[1],
-        "n_groups": np.bincount(np.repeat(np.arange(len(texts)), sizes[1])[shared], minlength=len(texts)) if len(spans) else 0,
-        "n_links": np.bincount(link_doc, minlength=len(texts)),
-        "groups_sha256": join_groups(ids, groups, sizes[0] + sizes[1])})
-    links = (ids[0][place[0]] << 2 * BITS) | (ids[1][place[1]] << BITS) | link_doc if len(spans) else np.zeros(0, np.int64)
-    return counts, np.sort(links)
+        "n_a": sizes[0], "n_b": sizes[1], "n_groups": per_text(doc[1][both[ends[1]]]), "n_links": per_text(link_doc),
+        "groups_sha256": join_groups(ids, [np.searchsorted(group_ends, end) for end in ends], sizes[0] + sizes[1])})
+    return counts, np.sort((ids[0][place[0]] << 2 * BITS) | (ids[1][place[1]] << BITS) | link_doc)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a sorted array, and how often each occurs."""
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[first], np.diff(first, append=len(values))
 
 
 def in_pieces(values: np.ndarray) -> list[bytes]:
@@ -154,7 +202,7 @@ def make_runs(models: tuple[bytes, bytes], parts: int):
     def make(texts: pd.DataFrame, sides: Sequence[Side]) -> pd.DataFrame:
         counts, links = link_texts(texts["text"].fillna("").tolist(), sides)
         counts.insert(0, "doc_id", texts["doc_id"].astype("Int64").array)
-        pairs, holders = np.unique(np.unique(links) >> BITS, return_counts=True)
+        pairs, holders = distinct(distinct(links)[0] >> BITS)
         part = (pairs >> BITS) % parts
         cut = [{"part": int(p), "pairs": in_pieces(pairs[part == p]), "holders": in_pieces(holders[part == p])}
                for p in np.unique(part)]
@@ -218,11 +266,11 @@ def add_counts(parts: int):
                 docs = pd.read_parquet(io.BytesIO(run.docs))
                 links = unpack(run.links)
                 pair = links >> BITS
-                known = np.unique(pair)
+                known, times = distinct(pair)
                 said = np.zeros(len(known), np.int64)
                 for piece in run.said if run.said is not None else ():
                     said[(known >> BITS) % parts == piece["part"]] = unpack(piece["counts"])
-                of_link = said[np.searchsorted(known, pair)]
+                of_link = np.repeat(said, times)
                 for name, values in (("n_best", of_link & 1), ("count_sum", of_link >> 1)):
                     # Sums stay exact where doubles would not.
                     total = np.zeros(len(docs), np.int64)
