@@ -127,6 +127,7 @@ def piece_side(model: bytes) -> Side:
         words = [WORD.findall(" " + text) for text in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
+        known[" "] = [reader.piece_to_id(SPACE)]  # alone, this space would be an empty text
         new = list(set(chain.from_iterable(words)).difference(known))
         known.update(zip(new, reader.encode([word[1:] for word in new], num_threads=1)))
         return [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]

@@ -75,7 +75,7 @@ def test_links_equal_a_count_pair_by_pair(spark, sides, monkeypatch, small):
     rng = random.Random(5)
     words = ["the", "Internationalisation", "naïve", "日本語", "🙂", "<|endoftext|>", "</s>", "  ", "\n", "12345", "▁", "é"]
     texts = [" ".join(rng.choices(words[:10], k=rng.randint(1, 30))) for _ in range(40)]
-    texts += [None, "", " ", "▁x", "é", "same text", "same text", "a" * 3000]
+    texts += [None, "", " ", "▁x", "é", "same text", "same text", "ends in a space ", "two  \n ", "a" * 3000]
     docs = [(n, text, "clash") for n, text in enumerate(texts)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, n_a string").repartition(3)
     found = [tuple(r)[1:] for r in token_links.link_tokens(frame).orderBy("doc_id").collect()]
