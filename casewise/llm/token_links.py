@@ -37,8 +37,8 @@ from casewise.session import stored
 
 #: Documents and characters of a run; a longer text is a run of its own.
 RUN_DOCS, RUN_CHARS = 10_000, 4_000_000
-#: Texts that a tokenizer takes at once, in characters.
-ENCODED_CHARS = 200_000
+#: Characters whose tokens are linked at once; what belongs to them then fits into a core's cache.
+LINKED_CHARS = 300_000
 #: A link is one number: first id, second id and document of the run, 20 bits each.
 BITS = 20
 LOW = (1 << BITS) - 1
@@ -137,14 +137,7 @@ def piece_side(model: bytes) -> Side:
 
 def encode_alike(texts: Sequence[str], sides: Sequence[Side]) -> list[list[list[int]]]:
     """Ids of both sides for every text; none where a side's bytes are not those of space and text."""
-    encoded: list[list[list[int]]] = [[], []]
-    start = size = 0
-    for end, text in enumerate([*texts, None]):
-        if text is None or size + len(text) > ENCODED_CHARS:
-            for ids, side in zip(encoded, sides):
-                ids.extend(side.encode(texts[start:end]) if end > start else [])
-            start, size = end, 0
-        size += len(text or "")
+    encoded = [side.encode(texts) for side in sides]
     for n, text in enumerate(texts):
         whole = b" " + text.encode()
         if not text or any(b"".join(map(side.pieces.__getitem__, ids[n])) != whole for ids, side in zip(encoded, sides)):
@@ -166,7 +159,7 @@ def join_groups(ids: Sequence[np.ndarray], groups: Sequence[np.ndarray], docs: n
 
 
 def link_texts(texts: Sequence[str], sides: Sequence[Side]) -> tuple[pd.DataFrame, np.ndarray]:
-    """Counts of each text, and all links as numbers in order."""
+    """Counts of each text, and all links as numbers; texts are numbered from 0."""
     encoded = encode_alike(texts, sides)
     sizes = [np.fromiter(map(len, own), np.int64, len(texts)) for own in encoded]
     ids = [np.fromiter(chain.from_iterable(own), np.int64, int(size.sum())) for own, size in zip(encoded, sizes)]
@@ -185,7 +178,7 @@ def link_texts(texts: Sequence[str], sides: Sequence[Side]) -> tuple[pd.DataFram
     counts = pd.DataFrame({
         "n_a": sizes[0], "n_b": sizes[1], "n_groups": per_text(doc[1][both[ends[1]]]), "n_links": per_text(link_doc),
         "groups_sha256": join_groups(ids, [np.searchsorted(group_ends, end) for end in ends], sizes[0] + sizes[1])})
-    return counts, np.sort((ids[0][place[0]] << 2 * BITS) | (ids[1][place[1]] << BITS) | link_doc)
+    return counts, (ids[0][place[0]] << 2 * BITS) | (ids[1][place[1]] << BITS) | link_doc
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,6 +187,17 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(first, append=len(values))
 
 
+def in_groups(texts: Sequence[str]) -> Iterator[slice]:
+    """Neighbouring texts of ``LINKED_CHARS`` together; a longer text stands alone."""
+    start = size = 0
+    for end, text in enumerate(texts):
+        if end > start and size + len(text) > LINKED_CHARS:
+            yield slice(start, end)
+            start, size = end, 0
+        size += len(text)
+    yield slice(start, len(texts))
+
+
 def in_pieces(values: np.ndarray) -> list[bytes]:
     return [pack(values[n:n + PIECE_PAIRS]) for n in range(0, len(values), PIECE_PAIRS)]
 
@@ -201,7 +205,13 @@ def in_pieces(values: np.ndarray) -> list[bytes]:
 def make_runs(models: tuple[bytes, bytes], parts: int):
     """Runs of documents: their own counts, their links by pair, and the pairs of every part."""
     def make(texts: pd.DataFrame, sides: Sequence[Side]) -> pd.DataFrame:
-        counts, links = link_texts(texts["text"].fillna("").tolist(), sides)
+        whole = texts["text"].fillna("").tolist()
+        counts, links = [], []
+        for own in in_groups(whole):
+            count, link = link_texts(whole[own], sides)
+            counts.append(count)
+            links.append(link + own.start)
+        counts, links = pd.concat(counts, ignore_index=True), np.sort(np.concatenate(links))
         counts.insert(0, "doc_id", texts["doc_id"].astype("Int64").array)
         pairs, holders = distinct(distinct(links)[0] >> BITS)
         part = (pairs >> BITS) % parts

@@ -69,7 +69,8 @@ def by_hand(texts, sides):
 @pytest.mark.parametrize("small", [False, True])
 def test_links_equal_a_count_pair_by_pair(spark, sides, monkeypatch, small):
     if small:
-        monkeypatch.setattr(token_links, "RUN_CHARS", 300)
+        monkeypatch.setattr(token_links, "RUN_CHARS", 3000)
+        monkeypatch.setattr(token_links, "LINKED_CHARS", 200)
         monkeypatch.setattr(token_links, "PIECE_PAIRS", 3)
         monkeypatch.setattr(token_links, "MERGED_PAIRS", 10)
     rng = random.Random(5)
