@@ -125,7 +125,9 @@ def test_missing_predictions_are_never_correct(spark):
     table = {r.split: r for r in metrics.compare_models(df, g).collect()}
     train = table["train"]
     assert (train.n, train.accuracy, train.precision_1, train.recall_1) == (4, .5, .5, .5)
-    assert train.mse == pytest.approx(1 / 3) and train.balanced_accuracy == .5 and train.accuracy_gap == 0
+    interval = {r.split: r for r in metrics.rmse_interval(df, g).collect()}["train"]
+    assert (interval.n, interval.mse) == (4, .5)
+    assert train.mse == .5 and train.balanced_accuracy == .5 and train.accuracy_gap == 0
     for name, single in (("accuracy", metrics.accuracy), ("mse", metrics.mean_squared_error),
                          ("balanced_accuracy", metrics.balanced_accuracy)):
         assert {r.split: r[name] for r in single(df, g).collect()} == {s: r[name] for s, r in table.items()}
