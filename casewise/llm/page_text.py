@@ -23,9 +23,15 @@ LEFT_OUT = {"script", "style", "noscript", "template", "head", "title", "nav", "
             "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "menu", "dialog"}
 # Words in a class, id or role that mark an element as something beside the article.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-          "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
-          "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
-          "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+          "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "disqus",
+          "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
+          "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "topbar"}
+# Of these, the words that say so even of a paragraph or phrase of the article.
+CERTAIN = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "consent", "cookie",
+           "cookies", "disqus", "sponsor", "sponsored"}
+# Names are also written as one word, such as siteheader or commentlist.
+JOINED = re.compile(r"^[a-z]+(header|footer|menu|sidebar)$|^(comment)(?!ary$|aries$|ator)")
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "figcaption"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var"}
@@ -41,6 +47,15 @@ LONG_BESIDE = {"comment", "comments", "consent", "cookie", "cookies", "disqus",
 WORDS = re.compile(r"[a-z0-9]+")
 # Names such as has-sidebar or no-comments describe the layout around them.
 LAYOUT = re.compile(r"(?<![a-z0-9])(?:has|no|with|without)[-_]+[a-z0-9]+")
+# The header of an article holds its headline.
+OWN_HEADER = re.compile(r"(?<![a-z0-9])(?:article|blog|content|entry|news|page|post|section|story)[-_]*header")
+
+
+def beside_words(names: str) -> set[str]:
+    """The words in an element's names that say it stands beside the article."""
+    words = WORDS.findall(OWN_HEADER.sub(" ", LAYOUT.sub(" ", names.lower())))
+    joined = (JOINED.search(word) for word in words)
+    return BESIDE.intersection(words) | {found[1] or found[2] for found in joined if found}
 
 
 class PageTree(HTMLParser):
@@ -97,8 +112,10 @@ class PageTree(HTMLParser):
         if not out:
             out = tag in LEFT_OUT or (tag == "header" and not (self.open.get("article") or self.open.get("main")))
         if not out:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            marks = BESIDE.intersection(WORDS.findall(LAYOUT.sub(" ", names))) if names else set()
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            marks = beside_words(names) if names else set()
+            if self.open.get("article") or self.open.get("main"):
+                marks.discard("header")
             if marks or tag not in INLINE:
                 self.parents.append(element)
                 self.links.append(0)
@@ -130,19 +147,21 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, body_link_sh
     return chars / tags * evidence / math.log(1 + base)
 
 
-def elements_beside(tree: PageTree, plain: list[int]) -> list[bool]:
+def elements_beside(tree: PageTree, plain: list[int], links: list[int]) -> list[bool]:
     """Whether each element is, or stands in, a form or a part named as something beside the article.
 
-    ``plain`` has the characters outside links that stand directly in each
-    element.  A part around the page's longest article is layout, whatever its
+    ``plain`` and ``links`` have the characters outside and within links that stand
+    directly in each element.  A part around the page's longest article is layout, whatever its
     name, and so is one with most of the page's text.  Forms, comments and notices
     can be longer than an article, so they also need the headline; a form is
-    layout too if there is no text outside it.
+    layout too if there is no text outside it.  A paragraph or phrase of the article
+    stays whatever its name, unless most of it is links or the name is ``CERTAIN``.
     """
     parents, tags, n = tree.parents, tree.tags, len(tree.parents)
-    inside, headed = plain[:], [tag == "h1" for tag in tags]
+    inside, linked, headed = plain[:], links[:], [tag == "h1" for tag in tags]
     for i in range(n - 1, 0, -1):
         inside[parents[i]] += inside[i]
+        linked[parents[i]] += linked[i]
         headed[parents[i]] |= headed[i]
     articles = [i for i in range(n) if tags[i] in ("article", "main") and not tree.marks[i]]
     layout = {0}
@@ -150,9 +169,20 @@ def elements_beside(tree: PageTree, plain: list[int]) -> list[bool]:
     while at:
         layout.add(at)
         at = parents[at]
+    # Without an article element, the one with the most text in paragraphs of its own.
+    told = [0] * n
+    for i in range(1, n):
+        if tags[i] in PARAGRAPHS and not tree.marks[i]:
+            told[parents[i]] += inside[i]
+    most_told = 0 if articles else max(told)
+    within = [0 < most_told == x for x in told]
     beside = [False] * n
     for i in range(1, n):
         marks = tree.marks[i]
+        part = tags[i] in PARAGRAPHS or tags[i] in INLINE
+        within[i] |= tags[i] in ("article", "main") or within[parents[i]] and (part or bool(articles))
+        if part and within[i] and inside[i] > linked[i] and marks.isdisjoint(CERTAIN):
+            marks = set()
         if marks and i not in layout and tags[i] not in ("article", "main"):
             most = 2 * inside[i] > inside[0]
             can_be_long = "form" in marks or not LONG_BESIDE.isdisjoint(marks)
@@ -193,7 +223,7 @@ def article_elements(tree: PageTree) -> set[int]:
         length = len(text) - text.count(" ")
         own[element] += length
         own_links[element] += length if linked else 0
-    beside = elements_beside(tree, [a - b for a, b in zip(own, own_links)])
+    beside = elements_beside(tree, [a - b for a, b in zip(own, own_links)], own_links)
     held = lambda column: [0 if out else x for x, out in zip(column, beside)]
     own, own_links, own_tags = held(own), held(own_links), held(tree.links)
     chars, links, tags, link_tags = own[:], own_links[:], held([1] * n), own_tags[:]

@@ -38,6 +38,32 @@ def test_shards_have_equal_bytes(spark, store):
         assert abs(sum(r.size for r in shards[shard]) - total / 40) <= largest + 0.005 * total / 40
 
 
+def test_equal_texts_share_a_shard(spark, store):
+    rows = queries.document_shards(spark, store).collect()
+    texts = {d: t or "" for d, t, *_ in documents(spark, store)}
+    homes, sizes = defaultdict(set), defaultdict(int)
+    for r in rows:
+        homes[texts[r.doc_id]].add(r.shard)
+        sizes[texts[r.doc_id]] += r.size
+    room = sum(sizes.values()) / 40
+    assert len(homes) < len(rows)
+    assert not [t[:50] for t, shards in homes.items() if len(shards) > 1 and sizes[t] <= room]
+
+
+def test_copies_on_a_boundary_move_together(spark):
+    # Pairs far smaller than a shard, and one text that no shard has room for.
+    rows = [(i, f"{i // 2} " * 20) for i in range(6000)] + [(i, "same" * 20) for i in range(6000, 10000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as key", "2 as slice", "3 as `a.b`")
+    out = histogram_shards.shard_by_bytes(df, 7, slice_bytes=30_000)
+    assert out.columns == ["doc_id", "text", "key", "slice", "a.b", "size", "shard", "slot"]
+    homes, sizes = defaultdict(set), defaultdict(int)
+    for r in out.collect():
+        homes[r.text].add(r.shard)
+        sizes[r.shard] += r.size
+    assert [t[:8] for t, shards in homes.items() if len(shards) > 1] == ["samesame"]
+    assert max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values()) / 7
+
+
 def test_slices_keep_slots_gapless_and_split_copies(spark):
     # A third of the rows have one text.
     rows = [(i, "same" * 50 if i % 3 == 0 else f"{i} " * 40) for i in range(3000)] + [(None, None), (3001, "")]
@@ -150,6 +176,24 @@ def test_layout_around_an_article_stays(start, end, tag):
     assert page_text.main_text(page) == f"Headline\n{STORY}"
 
 
+@pytest.mark.parametrize("part", [
+    "<div class='header'>Site name</div>", "<div id='topbar'>Call us</div>", "<div class=siteHeader><h1>Site name</h1></div>",
+    "<div class=copyright>All rights reserved</div>", f"<ol class='commentlist'><li>{BODY}</ol>", f"<div id=commentArea>{BODY}</div>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_beside_an_article_go(part, tag):
+    for page in (f"{part}<{tag}><h1>Headline</h1>{BODY * 2}</{tag}>", f"<{tag}><h1>Headline</h1>{BODY * 2}</{tag}>{part}"):
+        assert page_text.main_text(page) == f"Headline\n{STORY}\n{STORY}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_paragraphs_stay_whatever_their_class(tag):
+    page = (f"<{tag}><div class=post-header><h1>Headline</h1></div></{tag}>" if tag != "div" else "<div><h1>Headline</h1></div>")
+    page = page.replace(f"</{tag}>", "") + (
+        f"{BODY}<p class='share-price'>The price fell.</p><p class=notice>Take <i class=menu>note</i>.</p>{BODY}"
+        f"<p class=share><a href=/>Share this</a></p><p class=ad>Buy now</p></{tag}>")
+    assert page_text.main_text(page) == f"Headline\n{STORY}\nThe price fell.\nTake note.\n{STORY}"
+
+
 def test_long_comments_go():
     page = f"<article>{BODY * 2}</article><div class=comments><article>{BODY}</article><article>{BODY}</article>{BODY * 4}</div>"
     assert page_text.main_text(page) == f"{STORY}\n{STORY}"
