@@ -8,8 +8,10 @@ scores.
    up their sums.  The k-th best sum seen anywhere is a safe cutoff: no result
    can be lower.
 2. The cutoff goes to every block.  A sum that reaches the cutoff has a group
-   score of at least cutoff / lists, so only such entries are collected, and an
-   entry goes when its known group scores leave it no way to reach the cutoff.
+   score of at least cutoff / lists, so only such entries are collected.  A group
+   score that wasn't collected is bounded by that threshold and by its list's ends.
+   These bounds give each entry a least and a greatest sum; the k-th best least sum
+   can raise the cutoff, and an entry whose greatest sum is below it goes.
 3. The sums of the remaining entries are resolved exactly and ranked.
 
 All group scores of a candidate lie in one block, so only the winners of each
@@ -57,25 +59,33 @@ def local_lists(batches: Iterator[pd.DataFrame], k: int, lists: int) -> Iterator
             yield pd.DataFrame({"query_id": query_ids[q[keep]], "vec_id": ids[c[keep]], "score": total[keep]})
 
 
+def open_entries(scores: list[np.ndarray], own: np.ndarray, cutoff: np.ndarray, k: int) -> np.ndarray:
+    """Phase 2: which (query, candidate) entries of a block can be among the best ``k``, by collected scores alone."""
+    lists = len(scores)
+    collected, least, greatest = np.zeros(own.shape, bool), 0.0, 0.0
+    for score in scores:
+        seen = score * lists >= cutoff
+        collected |= seen
+        least = least + np.where(seen, score, score.min(axis=1, keepdims=True))
+        greatest = greatest + np.where(seen, score, np.minimum(score.max(axis=1, keepdims=True), cutoff / lists))
+    collected &= ~own
+    if own.shape[1] >= k:
+        best = np.partition(np.where(collected, least, -np.inf), -k, axis=1)[:, -k, None]
+        cutoff = np.maximum(cutoff, best)
+    return collected & (greatest >= cutoff)
+
+
 def reach_cutoff(batches: Iterator[pd.DataFrame], k: int, lists: int) -> Iterator[pd.DataFrame]:
-    """Phases 2 and 3: collect entries by the uniform threshold, bound them, resolve the rest."""
+    """Phases 2 and 3: collect and bound entries, then resolve the sums of those still open."""
     for batch in batches:
         for row in batch.itertuples(index=False):
             query_ids, queries = unpack(row.query_ids, row.queries)
             ids, candidates = unpack(row.ids, row.vectors)
             scores = group_scores(*same_width(queries, candidates), lists)
             cutoff = np.frombuffer(row.cutoffs, np.float64)[:, None]
-            collected = np.zeros((len(query_ids), len(ids)), bool)
-            for score in scores:
-                collected |= score * lists >= cutoff
-            q, c = np.nonzero(collected & (query_ids[:, None] != ids))
-            line, known = cutoff[q, 0], [score[q, c] for score in scores]
-            # A group score below the threshold is not in the list; the threshold bounds it.
-            bound = sum(np.maximum(score * lists, line) for score in known)
-            open_ = bound >= line * lists
-            q, c = q[open_], c[open_]
-            total = sum(score[open_] for score in known)
-            reached = total >= line[open_]
+            q, c = np.nonzero(open_entries(scores, query_ids[:, None] == ids, cutoff, k))
+            total = sum(score[q, c] for score in scores)
+            reached = total >= cutoff[q, 0]
             q, c, total = q[reached], c[reached], total[reached]
             keep = best_of_each_row(q, total, ids[c], k)
             yield pd.DataFrame({"query_id": query_ids[q[keep]], "vec_id": ids[c[keep]], "score": total[keep]})

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from casewise.llm import queries
-from casewise.llm.exact_search import exact_top_k, quantise
+from casewise.llm.exact_search import exact_top_k, open_entries, quantise
 from casewise.llm.posting_search import fit_index, nearest_by_cosine, unit, walk
 from pyspark.sql import functions as F
 
@@ -53,6 +53,18 @@ def test_ties_and_signs(spark, lists):
     assert found == brute_force(rows, lambda m, q: m @ q, 4)
 
 
+def test_collected_entries_are_eliminated():
+    # One query, five candidates, two lists; the cutoff of 10 collects scores from 5 on.
+    scores = [np.array([[9.0, 8.0, 5.0, 6.0, 1.0]]), np.array([[9.0, 7.0, 4.0, 0.0, 2.0]])]
+    own = np.zeros((1, 5), bool)
+    # The two best sums are known to be 18 and 15; 5 + 5 and 6 + 5 can't reach them.
+    assert open_entries(scores, own, np.array([[10.0]]), 2).tolist() == [[True, True, False, False, False]]
+    assert open_entries(scores, own, np.array([[10.0]]), 4).tolist() == [[True, True, True, True, False]]
+    own[0, 0] = True
+    assert open_entries(scores, own, np.array([[10.0]]), 1).tolist() == [[False, True, False, False, False]]
+    assert open_entries(scores, own, np.array([[-np.inf]]), 9).sum() == 4
+
+
 ODD = [(0, [1.0, 2.0]), (1, None), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]),
        (None, [1.0, 1.0]), (5, [3.0]), (6, [0.0, 0.0]), (50, [1.0, 2.0]), (50, [1.0, 2.0])]
 

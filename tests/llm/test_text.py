@@ -253,6 +253,29 @@ def test_long_runs_of_a_key_stay_connected():
     assert len(links) == 39 and set(plain_components(links, chain.tolist()).values()) == {0}
 
 
+def test_large_keys_are_split(spark):
+    import pyarrow as pa
+    # 300 fingerprints a few bits around one, so that most share their keys.
+    rng = np.random.default_rng(3)
+    base = 0x0123456789ABCDEF
+    prints = sorted({base ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False)) for _ in range(300)})
+    prints = [p - 2**64 if p >= 2**63 else p for p in prints]
+    links = [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if ((a ^ b) & 2**64 - 1).bit_count() <= 3]
+    expected = plain_components(links, prints)
+    df = spark.createDataFrame([(p,) for p in prints], "fp long")
+    for large in (1, 10, 10_000):
+        found = [tuple(r) for r in simhash.linked_prints(df, 3, large).collect()]
+        assert plain_components(found, prints) == expected
+
+    rows = pa.RecordBatch.from_arrays([pa.array([1] * 3 + [2] * 50 + [3]), pa.array((prints * 2)[:54])], ["key", "fp"])
+    out = [r for b in simhash.links_or_finer_keys(iter([rows.slice(i, 9) for i in range(0, 54, 9)]), 3, 20) for r in b.to_pylist()]
+    split = defaultdict(int)
+    for r in out:
+        if r["key"] >= 0:
+            split[r["key"]] += 1
+    assert sum(split.values()) == 4 * 50 and {key >> 18 for key in split} == {2} and len(split) > 8
+
+
 def test_odd_duplicates(spark):
     rows = [(1, None), (2, "  \n"), (3, "One"), (4, "one"), (5, "one two"), (4, "one"), (6, "É" * 100_000)]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fp", F.lit("x"))
