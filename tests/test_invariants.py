@@ -37,6 +37,24 @@ def test_knn_join_matches_brute_force(spark, n_train, levels, block_rows):
         assert [n for _, n in sorted(got[f"q{i:03d}"])] == [f"c{j:03d}" for j in order]
 
 
+def test_knn_join_skips_far_groups(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    centres = np.arange(8)[:, None] * np.array([1000.0, 0.0])
+    points = (centres[:, None] + rng.normal(size=(8, 60, 2))).reshape(-1, 2)
+    kind = _schema(("candidate_id", StringType()), ("features", VectorUDT()))
+    rows = spark.createDataFrame([(f"c{i:03d}", Vectors.dense(p)) for i, p in enumerate(points)], kind)
+    asked = []
+    search = neighbors._search_blocks
+    monkeypatch.setattr(neighbors, "_search_blocks", lambda a, *rest: asked.append((a, rest[0])) or search(a, *rest))
+    found = neighbors.knn_join(rows.withColumnRenamed("candidate_id", "query_id"), rows, 3, block_rows=10).collect()
+    assert all(int(r.query_id[1:]) // 60 == int(r.neighbor_id[1:]) // 60 for r in found) and len(found) == 3 * 480
+    block = ["_part", "_group", "_sub"]
+    compared = sum(a.join(c.groupBy(*block).count(), block).agg(F.sum("count")).first()[0] for a, c in asked)
+    assert compared < 480 * 480 / 4
+    empty = neighbors.knn_join(rows.withColumnRenamed("candidate_id", "query_id"), rows.limit(0), 3)
+    assert empty.count() == 0
+
+
 def test_knn_vote_even_split_gives_zero(spark):
     nn = spark.createDataFrame([("q", f"n{i}", i + 1) for i in range(4)],
                                "query_id string, neighbor_id string, rank int")
