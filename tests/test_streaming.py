@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casewise.plans import cleaning
+from casewise.plans import cleaning, streams
 from casewise.sources import current_table, tables
 from casewise.streaming import current_cases, outcome_counts
 from helpers import assert_same_rows
@@ -46,3 +46,12 @@ def test_stream_restarts_give_batch_result(spark, data_dir):
     want = norm.groupBy("country", "outcome_norm").agg(F.count(F.lit(1)).alias("n_cases")).collect()
     assert_same_rows(outcome_counts.read_counts(spark, counts).select(
         "country", "outcome_norm", "n_cases").collect(), want)
+
+
+def test_streams_read_a_table_of_several_files(spark, data_dir, tmp_path):
+    store = os.path.join(data_dir, "sf0.001")
+    lines = tables.case_lines(spark, store)
+    lines.repartition(3).write.parquet(str(tmp_path / "case_lines.parquet"))
+    tables.term_map(spark, store).write.parquet(str(tmp_path / "term_map.parquet"))
+    for job in (streams.stream_current_cases, streams.stream_outcome_counts):
+        assert_same_rows(job(spark, str(tmp_path)).collect(), job(spark, store).collect())
