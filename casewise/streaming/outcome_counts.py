@@ -1,80 +1,38 @@
 """Running counts of current cases per country and normalised outcome.
 
-A per-case state (``applyInPandasWithState``) remembers the version and group
-a case currently counts in.  When a newer version arrives the state emits -1
-for the old group and +1 for the new one; late or repeated rows emit nothing.
-Each micro-batch adds its revisions to the counts after the batch before it and
-writes the sum as a dataset of its own, numbered by the batch; a replayed batch
-starts from the same counts, so restarts never double count.
+Each micro-batch is one upsert into a table with the newest version of every case,
+and the cases of that table are counted again.  So a newer version moves its case
+from the old group to the new one, and late or repeated rows change nothing.  The
+upserts and the counts are datasets numbered by the batch; a replayed batch finds
+its own, so restarts never double count.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from casewise.functions.lookup import terms_of_kind
-from casewise.functions.tasks import ship_with_tasks
-from casewise.sources import datasets
-
-ship_with_tasks(__name__)
-
-STATE_SCHEMA = "updated_at timestamp_ntz, country string, outcome_norm string"
-DELTA_SCHEMA = "country string, outcome_norm string, delta long"
-
-
-def _revise(key, batches, state):
-    newest = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values("updated_at").iloc[-1]
-        if newest is None or row["updated_at"] > newest["updated_at"]:
-            newest = row
-    if newest is None:
-        return
-    out = []
-    if state.exists:
-        old_ts, old_country, old_outcome = state.get
-        if newest["updated_at"] <= pd.Timestamp(old_ts):
-            return
-        out.append((old_country, old_outcome, -1))
-    state.update((newest["updated_at"].to_pydatetime(), newest["country"],
-                  newest["outcome_norm"]))
-    out.append((newest["country"], newest["outcome_norm"], 1))
-    yield pd.DataFrame(out, columns=["country", "outcome_norm", "delta"])
-
-
-def revisions(stream: DataFrame, term_map: DataFrame) -> DataFrame:
-    terms = terms_of_kind(term_map, "outcome")
-    rows = stream.select("case_id", "updated_at", "country", "outcome")
-    rows = rows.join(terms, rows["outcome"] == terms["term"], "left").select(
-        "case_id", "updated_at", "country",
-        F.coalesce(F.col("canonical"), F.col("outcome")).alias("outcome_norm"))
-    return rows.groupBy("case_id").applyInPandasWithState(
-        _revise, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+from casewise.functions.lookup import map_terms
+from casewise.sources import current_table, datasets
 
 
 def start(stream: DataFrame, term_map: DataFrame, counts_dir: str, checkpoint: str, *,
           available_now: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
+    cases_dir = f"{counts_dir}/cases"
 
     def merge(batch: DataFrame, number: int) -> None:
-        changes = batch
-        if number > 0:
-            finished = datasets.finished(spark, counts_dir, "counts")
-            if number - 1 not in finished:
-                raise FileNotFoundError(f"the counts after batch {number - 1} are missing in {counts_dir}")
-            changes = batch.unionByName(spark.read.parquet(finished[number - 1]).withColumnRenamed(
-                "n_cases", "delta"))
-        counts = changes.groupBy("country", "outcome_norm").agg(F.sum("delta").alias("n_cases"))
-        datasets.write_once(counts.filter("n_cases <> 0"), counts_dir, "counts", number)
-
-    writer = (revisions(stream, term_map).writeStream.outputMode("append").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
+        if number > 0 and not any(number - 1 in datasets.finished(spark, cases_dir, kind) for kind in ("upsert", "merged")):
+            raise FileNotFoundError(f"the cases after batch {number - 1} are missing in {cases_dir}")
+        current_table.upsert(batch, cases_dir, number)
+        counts = current_table.read(spark, cases_dir).groupBy("country", "outcome_norm").agg(
+            F.count(F.lit(1)).alias("n_cases"))
+        datasets.write_once(counts, counts_dir, "counts", number)
+
+    rows = map_terms(stream.select("case_id", "updated_at", "country", "outcome"), "outcome", term_map,
+                     "outcome", "outcome_norm").drop("outcome")
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
