@@ -69,3 +69,10 @@ def test_drawn_settings_are_distinct_members_of_the_space():
     assert all(s[name] in values for s in drawn for name, values in FOREST_RANDOM_SPACE.items())
     small = {"a": (1, 2), "b": (3, 4)}
     assert len(draw_settings(small, 10)) == 4
+
+
+def test_split_cases_are_read_back_and_not_derived_again(spark, data_dir):
+    from casewise.plans.features import split_cases
+
+    files = split_cases(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and all("split-cases" in name for name in files)
