@@ -122,3 +122,9 @@ def test_archive_parsing_rules(spark):
            for r in arc.manifest(parsed, df).collect()}
     assert man == {(1, "data/a.csv"): ("read", 3, 1), (2, None): ("unreadable", 0, 0),
                    (3, "c.csv"): ("read", 1, 0)}
+
+
+def test_tasks_of_a_fit_do_not_follow_the_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert models.fit_tasks(spark, 1000) == 1
+    assert models.fit_tasks(spark, 10 ** 8) == models.fit_tasks(spark, 10 ** 9) == 4 * cores
