@@ -21,10 +21,11 @@ ADDED = ("version", "valid_to", "changed_columns", "upsert")
 def spans(versions: DataFrame) -> DataFrame:
     """Number each case's distinct versions, date them and name what each one changed.
 
-    Rows with equal case and ``updated_at`` are copies and count once.
+    Rows with equal case and ``updated_at`` are copies and count once.  Each delivered
+    row is shuffled once: all steps work on whole cases.
     """
     others = [c for c in versions.columns if c not in ("case_id", "updated_at")]
-    single = versions.groupBy("case_id", "updated_at").agg(F.min(F.struct(*others)).alias("row")).select(
+    single = versions.repartition("case_id").groupBy("case_id", "updated_at").agg(F.min(F.struct(*others)).alias("row")).select(
         "case_id", "updated_at", "row.*")
     order = Window.partitionBy("case_id").orderBy("updated_at")
     compared = sorted(c for c in others if c != ARRIVAL)
@@ -38,7 +39,10 @@ def spans(versions: DataFrame) -> DataFrame:
 
 def read(spark: SparkSession, table_dir: str) -> DataFrame:
     """All versions of all cases; ``valid_to`` is null for the last one of a case."""
-    rows = spark.read.parquet(*current_table.parts(spark, table_dir))
+    parts = current_table.parts(spark, table_dir)
+    rows = spark.read.parquet(*parts)
+    if len(parts) == 1:  # a dataset holds each case once
+        return rows
     newest = F.max("upsert").over(Window.partitionBy("case_id"))
     return rows.withColumn("newest", newest).where("upsert = newest").drop("newest")
 

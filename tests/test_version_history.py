@@ -43,3 +43,11 @@ def test_new_arrivals_are_added_and_reruns_change_nothing(spark, tmp_path):
     for _ in range(2):
         version_history.upsert_arrivals(rows, folder)
         assert history(spark, folder) == HISTORY
+
+
+def test_delivered_rows_are_shuffled_once(spark, tmp_path):
+    folder = str(tmp_path / "history")
+    rows = spark.createDataFrame(VERSIONS, SCHEMA)
+    version_history.upsert(rows, folder, 0)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert (shuffles(version_history.spans(rows)), shuffles(version_history.read(spark, folder))) == (1, 0)
