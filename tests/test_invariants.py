@@ -55,6 +55,14 @@ def test_knn_join_skips_far_groups(spark, monkeypatch):
     assert empty.count() == 0
 
 
+def test_entries_of_sparse_vectors_cost_no_pass_over_their_zeros(spark):
+    vectors = [Vectors.sparse(1_000_000_000, [3, 7, 999_999_999], [2.0, 0.0, -1.0]), Vectors.dense([0.0, 5.0]), Vectors.dense([]), None]
+    rows = spark.createDataFrame([(v,) for v in vectors], _schema(("features", VectorUDT())))
+    found = rows.select(*neighbors.sparse_entries(F.col("features"))).collect()
+    assert [tuple(r) for r in found[:3]] == [([3, 999_999_999], [2.0, -1.0], 1_000_000_000), ([1], [5.0], 2), ([], [], 0)]
+    assert found[3][0] is None
+
+
 def test_knn_vote_even_split_gives_zero(spark):
     nn = spark.createDataFrame([("q", f"n{i}", i + 1) for i in range(4)],
                                "query_id string, neighbor_id string, rank int")
