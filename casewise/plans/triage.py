@@ -9,12 +9,12 @@ from dataclasses import asdict
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets
 from casewise.operators import clean, current, encoding, models, ranking
+from casewise.operators.neighbors import sparse_entries
 from casewise.operators.ordering import positions
 from casewise.plans import features
 from casewise.plans.cleaning import cleaned_cases
@@ -52,9 +52,8 @@ def feature_scores(cases: DataFrame, spec: encoding.FeatureSpec, model: Logistic
     """
     slots = [(n, feature, float(w)) for n, ((_, feature), w) in enumerate(zip(spec.slots(), model.coefficients.toArray()))]
     weights = cases.sparkSession.createDataFrame(slots, "slot int, feature string, weight double")
-    values = F.filter(F.transform(vector_to_array("features"), lambda x, i: F.struct(i.alias("slot"), x.alias("x"))),
-                      lambda e: e["x"] != 0)
-    entries = cases.select("case_id", F.inline_outer(values)).join(weights, "slot", "left")
+    slot, value, _ = sparse_entries(F.col("features"))
+    entries = cases.select("case_id", F.inline_outer(F.arrays_zip(slot.alias("slot"), value.alias("x")))).join(weights, "slot", "left")
     return entries.groupBy("case_id").agg(*(
         F.coalesce(F.sum(F.when(F.col("feature") == f, F.col("weight") * F.col("x"))), F.lit(0.0)).alias(f)
         for f in MODEL_FEATURES))
