@@ -76,3 +76,13 @@ def test_split_cases_are_read_back_and_not_derived_again(spark, data_dir):
 
     files = split_cases(spark, f"{data_dir}/sf0.001").inputFiles()
     assert files and all("split-cases" in name for name in files)
+
+
+def test_categories_are_looked_up_and_not_searched(spark):
+    ages = ["", *(f"age {i:04d}" for i in range(900))]
+    spec = encoding.FeatureSpec({"age": "", "sex": None}, {"age": ages, "sex": ["f", "m"]}, {"x": (1.0, 2.0)}, ["age", "sex"], ["x"])
+    rows = spark.createDataFrame([("age 0899", "m", 5.0), (None, None, None), ("new", "f", 1.0)], "age string, sex string, x double")
+    out = spec.transform(rows)
+    assert [{int(i): v for i, v in zip(r.features.indices, r.features.values) if v} if hasattr(r.features, "indices")
+            else r.features for r in out.collect()] == [{900: 1.0, 902: 1.0, 903: 2.0}, {0: 1.0}, {901: 1.0}]
+    assert "array_position" not in out._jdf.queryExecution().optimizedPlan().toString()
