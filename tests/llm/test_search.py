@@ -125,6 +125,13 @@ def test_repeated_rows_leave_room_for_other_neighbours(spark):
     assert [i for i, _ in found[0]] == [1, 2, 3, 4, 5]
 
 
+def test_search_sends_no_samples_of_the_lists_to_the_driver(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(200, 4)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = nearest_by_cosine(df, df.where("vec_id = 0"), 5)._jdf.queryExecution().toString()
+    assert "hashpartitioning" in plan and "rangepartitioning" not in plan
+
+
 def test_walks_reach_the_nearest_centroid():
     points = np.random.default_rng(3).normal(size=(3000, 12))
     index = fit_index(points, 10)
