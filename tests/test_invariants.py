@@ -55,6 +55,18 @@ def test_knn_join_skips_far_groups(spark, monkeypatch):
     assert empty.count() == 0
 
 
+def test_knn_join_asks_few_groups_of_mixed_vectors(spark, monkeypatch):
+    # Coordinates beside one of many categories, as in a model vector.
+    rng = np.random.default_rng(12)
+    points = [(f"c{i:04d}", Vectors.sparse(42, [int(rng.integers(40)), 40, 41], [1.0, *rng.normal(size=2)])) for i in range(2000)]
+    rows = spark.createDataFrame(points, _schema(("candidate_id", StringType()), ("features", VectorUDT())))
+    asked = []
+    search = neighbors._search_blocks
+    monkeypatch.setattr(neighbors, "_search_blocks", lambda a, *rest: asked.append(a) or search(a, *rest))
+    neighbors.knn_join(rows.withColumnRenamed("candidate_id", "query_id"), rows, 3, block_rows=50)
+    assert sum(a.count() for a in asked) < 2000 * 20
+
+
 def test_entries_of_sparse_vectors_cost_no_pass_over_their_zeros(spark):
     vectors = [Vectors.sparse(1_000_000_000, [3, 7, 999_999_999], [2.0, 0.0, -1.0]), Vectors.dense([0.0, 5.0]), Vectors.dense([]), None]
     rows = spark.createDataFrame([(v,) for v in vectors], _schema(("features", VectorUDT())))
