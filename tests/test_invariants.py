@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from casewise.operators import models, neighbors
 from casewise.sources import archives as arc
@@ -67,6 +67,29 @@ def test_knn_join_asks_few_groups_of_mixed_vectors(spark, monkeypatch):
     assert sum(a.count() for a in asked) < 2000 * 20
 
 
+def test_knn_join_keeps_to_the_partition_and_asks_few_of_its_groups(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    # The last partition has fewer vectors than a query wants.
+    rows = [(f"c{i:04d}", int(fold), Vectors.sparse(22, [int(rng.integers(20)), 20, 21], [1.0, *rng.normal(size=2)]))
+            for i, fold in enumerate([0] * 900 + [1] * 500 + [2] * 2)]
+    df = spark.createDataFrame(rows, _schema(("candidate_id", StringType()), ("fold", IntegerType()), ("features", VectorUDT())))
+    asked = []
+    search = neighbors._search_blocks
+    monkeypatch.setattr(neighbors, "_search_blocks", lambda a, *rest: asked.append(a) or search(a, *rest))
+    found = {}
+    for r in neighbors.knn_join(df.withColumnRenamed("candidate_id", "query_id"), df, 3, partition="fold", block_rows=50).collect():
+        found.setdefault((r.fold, r.query_id), []).append((r["rank"], r.neighbor_id))
+    assert sum(a.count() for a in asked) < len(rows) * 12
+    assert len(found) == len(rows)
+    for fold in range(3):
+        own = [(i, v.toArray()) for i, f, v in rows if f == fold]
+        matrix = np.array([v for _, v in own])
+        for name, query in own[::25]:
+            far = np.round(np.sqrt(((matrix - query) ** 2).sum(axis=1)), 9)
+            nearest = sorted(zip(far, (i for i, _ in own)))[:3]
+            assert [i for _, i in sorted(found[fold, name])] == [i for _, i in nearest]
+
+
 def test_entries_of_sparse_vectors_cost_no_pass_over_their_zeros(spark):
     vectors = [Vectors.sparse(1_000_000_000, [3, 7, 999_999_999], [2.0, 0.0, -1.0]), Vectors.dense([0.0, 5.0]), Vectors.dense([]), None]
     rows = spark.createDataFrame([(v,) for v in vectors], _schema(("features", VectorUDT())))
